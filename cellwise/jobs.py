@@ -430,3 +430,65 @@ def full_refresh(spark, source_dir):
     tables, _ = refresh.full_refresh(spark, _file_reader(spark, source_dir),
                                      target_for(spark, source_dir), DEFAULT)
     return spark.createDataFrame(tables, TABLE_REPORT)
+
+
+# ------------------------------------------------------------- approximate
+
+def approx_active_customers_by_city(spark, source_dir):
+    """Estimated distinct active customers per city."""
+    from cellwise.operators.approx import approx_active_customers_by_city as run
+    return run(silver(spark, source_dir, "customers"))
+
+
+def approx_resolution_quantiles(spark, source_dir):
+    """Estimated resolution-hour quantiles per issue type and priority."""
+    from cellwise.operators.approx import approx_resolution_quantiles as run
+    return run(silver(spark, source_dir, "service_tickets"))
+
+
+def approx_heavy_usage_customers(spark, source_dir):
+    """Customers producing a large share of usage rows, estimated."""
+    from cellwise.operators.approx import approx_heavy_usage_customers as run
+    return run(silver(spark, source_dir, "usage_data"))
+
+
+# ------------------------------------------------------------------ models
+
+MODEL_METRICS = T.StructType([T.StructField("model", T.StringType()),
+                              T.StructField("metric", T.StringType()),
+                              T.StructField("value", T.DoubleType())])
+
+
+def _save_model(spark, target: Target, name: str, result) -> None:
+    result.model.write().overwrite().save(target.path(f"models/{name}"))
+    rows = [(name, k, float(v)) for k, v in result.metrics.items() if v is not None]
+    materialize_table(spark, spark.createDataFrame(rows, MODEL_METRICS), target,
+                      f"{name}_metrics", f"Evaluation of the {name} model", {"quality": "model"})
+
+
+def churn_propensity_model(spark, source_dir):
+    """Learned probability that a customer is inactive; model and holdout ROC area saved."""
+    from cellwise.operators.models import churn_propensity
+    result = churn_propensity(
+        _current(spark, source_dir, "customers"), _current(spark, source_dir, "subscriptions"),
+        current_silver(spark, source_dir, "billing"), silver(spark, source_dir, "usage_data"),
+        current_silver(spark, source_dir, "service_tickets"),
+        silver(spark, source_dir, "device_inventory"), DEFAULT.as_of)
+    target = target_for(spark, source_dir)
+    _save_model(spark, target, "churn_propensity", result)
+    return materialize_table(spark, result.predictions, target, "churn_propensity_scores",
+                             "Churn propensity per customer", {"quality": "model"})
+
+
+def resolution_time_model(spark, source_dir):
+    """Learned resolution hours per ticket; model and holdout errors saved."""
+    from cellwise.operators.models import resolution_time
+    tickets = current_silver(spark, source_dir, "service_tickets").filter(
+        (F.col("IsClosed") == F.lit(True)) & (F.col("ResolutionTimeHours") > 0))
+    result = resolution_time(tickets)
+    target = target_for(spark, source_dir)
+    _save_model(spark, target, "resolution_time", result)
+    materialize_table(spark, result.extra["agent_effects"], target, "resolution_time_agent_effects",
+                      "Agent encoding used by the resolution time model", {"quality": "model"})
+    return materialize_table(spark, result.predictions, target, "resolution_time_predictions",
+                             "Predicted resolution hours of held-out tickets", {"quality": "model"})

@@ -34,19 +34,19 @@ class Cleanser:
     columns: tuple[tuple[str, str], ...]      # (output column, SQL over raw columns)
     rules: RuleSet
 
-    def project(self, bronze: DataFrame, as_of: dt.date) -> DataFrame:
+    def project(self, bronze: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         """Typed and derived columns plus lineage; no rows removed.
 
         Lineage columns are carried when the input has them (a bronze
         table); rows cleaned straight from a source or a current-state
         table carry none.
         """
-        params = {"as_of": sql_date(as_of)}
+        params = {"as_of": sql_date(as_of) if as_of is not None else "CURRENT_DATE()"}
         cols = [F.expr(expr.format(**params)).alias(name) for name, expr in self.columns]
         lineage = [c for c in LINEAGE_COLUMNS if c in bronze.columns]
         return bronze.select(*cols, *lineage)
 
-    def clean(self, bronze: DataFrame, as_of: dt.date) -> DataFrame:
+    def clean(self, bronze: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         """The silver table: projection, then the drop rules."""
         return apply_drop_rules(self.project(bronze, as_of), self.rules)
 

@@ -48,8 +48,8 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
     incoming = with_bucket(batch.filter(F.col(key).isNotNull()), key, buckets)
     props = {"quality": "current", "merge_key": key, "version_column": version}
     if not spark.catalog.tableExists(table):
-        materialize_table(spark, latest_versions(incoming, key, version), target, name,
-                          comment, props, partition_by=(BUCKET,))
+        materialize_table(spark, latest_versions(incoming, key, version).repartition(BUCKET),
+                          target, name, comment, props, partition_by=(BUCKET,))
     else:
         stored = spark.table(table)
         touched = incoming.select(BUCKET).distinct()
@@ -57,7 +57,8 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
             stored.join(touched, BUCKET, "left_semi").unionByName(incoming.select(*stored.columns)),
             key, version)
         ensure_checkpoint_dir(spark)
-        _overwrite_partitions(spark, merged.select(*stored.columns).checkpoint(eager=True), table)
+        merged = merged.select(*stored.columns).repartition(BUCKET)
+        _overwrite_partitions(spark, merged.checkpoint(eager=True), table)
         set_table_metadata(spark, table, comment, props)
     return current_table(spark, target, name)
 
@@ -65,3 +66,84 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
 def current_table(spark: SparkSession, target: Target, name: str) -> DataFrame:
     """The stored current state without its bucket column."""
     return spark.table(target.table(name)).drop(BUCKET)
+
+
+LAST_BATCH = "__last_batch"
+
+
+def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
+    """Sum of the non-NULL operands; NULL when both are NULL."""
+    return F.when(a.isNull(), b).when(b.isNull(), a).otherwise(a + b)
+
+
+PART = "__part"
+
+
+def _with_part(df: DataFrame, partition: F.Column) -> DataFrame:
+    return df.withColumn(PART, partition)
+
+
+def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: str,
+               keys: tuple[str, ...], sums: tuple[str, ...], batch_id: int,
+               partition: F.Column) -> None:
+    """Add a batch's per-key partial sums into a stored totals table, exactly once.
+
+    The table is partitioned by ``partition`` (an expression of the keys,
+    stored as ``__part``) and each row remembers the last batch applied to
+    it, so replaying a batch after a failure leaves rows it already updated
+    unchanged.  Only partitions the batch touches are read and rewritten.
+    Sums ignore NULLs and stay NULL while every added value is NULL.
+    """
+    ensure_namespace(spark, target)
+    table = target.table(name)
+    incoming = _with_part(partial, partition).withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))
+    if not spark.catalog.tableExists(table):
+        materialize_table(spark, incoming.repartition(PART), target, name, None,
+                          {"quality": "streaming"}, partition_by=(PART,))
+        return
+    stored = spark.table(table)
+    touched = incoming.select(PART).distinct()
+    s = stored.join(touched, PART, "left_semi").alias("s")
+    p = incoming.alias("p")
+    joined = s.join(p, list(keys), "full")
+    applied = F.coalesce(F.col(f"s.{LAST_BATCH}") >= F.lit(batch_id), F.lit(False))
+    types = dict((f.name, f.dataType) for f in stored.schema.fields)
+    cols = []
+    for c in stored.columns:
+        if c in keys:
+            cols.append(F.col(c))
+        elif c == PART:
+            cols.append(F.coalesce(F.col(f"s.{c}"), F.col(f"p.{c}")).alias(c))
+        elif c in sums:
+            merged = _add_nullable(F.col(f"s.{c}"), F.col(f"p.{c}"))
+            cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(merged).cast(types[c]).alias(c))
+        elif c == LAST_BATCH:
+            cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(F.lit(batch_id))
+                        .cast("long").alias(c))
+    ensure_checkpoint_dir(spark)
+    out = joined.select(*cols).select(*stored.columns).repartition(PART).checkpoint(eager=True)
+    _overwrite_partitions(spark, out, table)
+
+
+def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str,
+                 keys: tuple[str, ...], partition: F.Column) -> None:
+    """Upsert ``rows`` into table ``name`` by ``keys``: new values replace stored ones.
+
+    Only the partitions (``partition``, an expression of the keys stored as
+    ``__part``) that ``rows`` touch are read and rewritten.  Applying the
+    same rows twice leaves the same table.
+    """
+    ensure_namespace(spark, target)
+    table = target.table(name)
+    rows = _with_part(rows, partition)
+    if not spark.catalog.tableExists(table):
+        materialize_table(spark, rows.repartition(PART), target, name, None,
+                          {"quality": "streaming"}, partition_by=(PART,))
+        return
+    stored = spark.table(table)
+    touched = rows.select(PART).distinct()
+    kept = (stored.join(touched, PART, "left_semi")
+            .join(rows.select(*keys), list(keys), "left_anti"))
+    ensure_checkpoint_dir(spark)
+    out = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
+    _overwrite_partitions(spark, out.repartition(PART).checkpoint(eager=True), table)

@@ -459,8 +459,7 @@ MODEL_METRICS = T.StructType([T.StructField("model", T.StringType()),
                               T.StructField("value", T.DoubleType())])
 
 
-def _save_model(spark, target: Target, name: str, result) -> None:
-    result.model.write().overwrite().save(target.path(f"models/{name}"))
+def _save_metrics(spark, target: Target, name: str, result) -> None:
     rows = [(name, k, float(v)) for k, v in result.metrics.items() if v is not None]
     materialize_table(spark, spark.createDataFrame(rows, MODEL_METRICS), target,
                       f"{name}_metrics", f"Evaluation of the {name} model", {"quality": "model"})
@@ -469,13 +468,14 @@ def _save_model(spark, target: Target, name: str, result) -> None:
 def churn_propensity_model(spark, source_dir):
     """Learned probability that a customer is inactive; model and holdout ROC area saved."""
     from cellwise.operators.models import churn_propensity
+    target = target_for(spark, source_dir)
     result = churn_propensity(
         _current(spark, source_dir, "customers"), _current(spark, source_dir, "subscriptions"),
         current_silver(spark, source_dir, "billing"), silver(spark, source_dir, "usage_data"),
         current_silver(spark, source_dir, "service_tickets"),
-        silver(spark, source_dir, "device_inventory"), DEFAULT.as_of)
-    target = target_for(spark, source_dir)
-    _save_model(spark, target, "churn_propensity", result)
+        silver(spark, source_dir, "device_inventory"), DEFAULT.as_of,
+        target.path("models/churn_propensity"))
+    _save_metrics(spark, target, "churn_propensity", result)
     return materialize_table(spark, result.predictions, target, "churn_propensity_scores",
                              "Churn propensity per customer", {"quality": "model"})
 
@@ -485,9 +485,9 @@ def resolution_time_model(spark, source_dir):
     from cellwise.operators.models import resolution_time
     tickets = current_silver(spark, source_dir, "service_tickets").filter(
         (F.col("IsClosed") == F.lit(True)) & (F.col("ResolutionTimeHours") > 0))
-    result = resolution_time(tickets)
     target = target_for(spark, source_dir)
-    _save_model(spark, target, "resolution_time", result)
+    result = resolution_time(tickets, target.path("models/resolution_time"))
+    _save_metrics(spark, target, "resolution_time", result)
     materialize_table(spark, result.extra["agent_effects"], target, "resolution_time_agent_effects",
                       "Agent encoding used by the resolution time model", {"quality": "model"})
     return materialize_table(spark, result.predictions, target, "resolution_time_predictions",

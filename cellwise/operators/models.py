@@ -34,6 +34,17 @@ def holdout_flag(key: str, folds: int = 5) -> F.Column:
     return F.pmod(F.col(key), F.lit(folds)) == 0
 
 
+def save_and_reload(model: PipelineModel, path: str) -> PipelineModel:
+    """Save a fitted pipeline and return the stored copy.
+
+    Scoring uses the stored copy: it is what later runs will load, and it
+    carries no training summary, so its tasks never serialize references
+    to the training data or the session.
+    """
+    model.write().overwrite().save(path)
+    return PipelineModel.load(path)
+
+
 @dataclass
 class ModelResult:
     predictions: DataFrame
@@ -97,13 +108,14 @@ def churn_features(customers: DataFrame, lines: DataFrame, bills: DataFrame, usa
 
 
 def churn_propensity(customers: DataFrame, lines: DataFrame, bills: DataFrame, usage: DataFrame,
-                     tickets: DataFrame, devices: DataFrame, as_of: dt.date,
+                     tickets: DataFrame, devices: DataFrame, as_of: dt.date, model_path: str,
                      seed: int = 42) -> ModelResult:
     """Fit and score a logistic model of ``AccountStatus = 'Inactive'``.
 
     Population: customers whose status is Active, Suspended or Inactive.
     Customers whose id is a multiple of five are held out from training;
-    the holdout ROC area is returned in the metrics.
+    the holdout ROC area is returned in the metrics.  The fitted pipeline
+    is saved to ``model_path``.
     """
     population = (customers.filter(F.col("AccountStatus").isin(*CHURN_STATUSES))
                   .select("CustomerID", "CustomerSince",
@@ -117,7 +129,7 @@ def churn_propensity(customers: DataFrame, lines: DataFrame, bills: DataFrame, u
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01,
                            elasticNetParam=0.0, standardization=False),
     ])
-    model = pipeline.fit(data.filter(~F.col("InHoldout")))
+    model = save_and_reload(pipeline.fit(data.filter(~F.col("InHoldout"))), model_path)
     scored = model.transform(data).withColumn(
         "ChurnProbability", vector_to_array("probability")[1])
     auc = BinaryClassificationEvaluator(rawPredictionCol="ChurnProbability", labelCol="label",
@@ -152,7 +164,7 @@ def agent_effects(residuals: DataFrame, prior_rows: float = 50.0) -> DataFrame:
             .select("agent", (F.col("s") / (F.col("n") + F.lit(prior_rows))).alias("agent_effect")))
 
 
-def resolution_time(tickets: DataFrame, prior_rows: float = 50.0) -> ModelResult:
+def resolution_time(tickets: DataFrame, model_path: str, prior_rows: float = 50.0) -> ModelResult:
     """Fit log resolution hours on issue type, priority, agent and opening time.
 
     ``tickets``: cleansed closed tickets with positive hours.  Tickets whose
@@ -162,7 +174,8 @@ def resolution_time(tickets: DataFrame, prior_rows: float = 50.0) -> ModelResult
     Two stages: a linear model on one-hot issue type, priority and weekday
     plus the opening hour, then a per-agent adjustment equal to the agent's
     shrunken mean training residual (``agent_effects``), which the result
-    carries for scoring new tickets.
+    carries for scoring new tickets.  The fitted pipeline is saved to
+    ``model_path``.
     """
     data = (resolution_features(tickets)
             .withColumn("label", F.log(F.col("hours")))
@@ -177,7 +190,7 @@ def resolution_time(tickets: DataFrame, prior_rows: float = 50.0) -> ModelResult
                          elasticNetParam=0.0, maxIter=100),
     ])
     train = data.filter(~F.col("InHoldout"))
-    model = pipeline.fit(train)
+    model = save_and_reload(pipeline.fit(train), model_path)
     effects = agent_effects(
         model.transform(train).withColumn("residual", F.col("label") - F.col("prediction")),
         prior_rows)

@@ -64,9 +64,22 @@ def silver(spark: SparkSession, source_dir: str, name: str,
     return cleanser(name).clean(bronze(spark, source_dir, name, params), params.as_of)
 
 
+class _OnDemand(dict):
+    """A name -> DataFrame mapping that builds each entry on first use."""
+
+    def __init__(self, build):
+        super().__init__()
+        self._build = build
+
+    def __missing__(self, name):
+        self[name] = value = self._build(name)
+        return value
+
+
 def silver_all(spark: SparkSession, source_dir: str,
                params: RunParams = DEFAULT) -> dict[str, DataFrame]:
-    return {c.source: silver(spark, source_dir, c.source, params) for c in CLEANSERS}
+    """All silver tables, each read and built only when a job asks for it."""
+    return _OnDemand(lambda name: silver(spark, source_dir, name, params))
 
 
 def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -133,8 +146,7 @@ def network_towers_silver(spark, source_dir):
 
 def _mart(spark: SparkSession, source_dir: str, name: str,
           params: RunParams = DEFAULT, write: bool = True) -> DataFrame:
-    built = refresh.build_marts(silver_all(spark, source_dir, params), params)
-    df, comment = built[name]
+    df, comment = refresh.build_mart(name, silver_all(spark, source_dir, params), params)
     if not write:
         return df
     return materialize_table(spark, df, target_for(spark, source_dir), name, comment,
@@ -332,10 +344,9 @@ def usage_dedup(spark, source_dir):
 
 
 def _current_inputs(spark, source_dir, params=DEFAULT):
-    s = silver_all(spark, source_dir, params)
-    for name in ("customers", "subscriptions", "billing", "service_tickets"):
-        s[name] = current_silver(spark, source_dir, name, params)
-    return s
+    versioned = ("customers", "subscriptions", "billing", "service_tickets")
+    return _OnDemand(lambda name: current_silver(spark, source_dir, name, params)
+                     if name in versioned else silver(spark, source_dir, name, params))
 
 
 def customer_profile_current(spark, source_dir):

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cellwise.functions.lineage import stamp_lineage
 from cellwise.operators import marts
@@ -41,14 +42,17 @@ def land_bronze(spark: SparkSession, read: SourceReader, target: Target, params:
     """Write one bronze table per descriptor: every source row and column plus lineage.
 
     Returns (source_table, bronze_table, rows_read, rows_written) per source.
+    Rows read are counted while the table is written, so each source is
+    read once; rows written are counted from the stored files' metadata.
     """
     out = []
     for d in descriptors:
-        source = read(d)
+        obs = Observation(f"read_{d.name}")
+        source = read(d).observe(obs, F.count(F.lit(1)).alias("rows"))
         bronze = stamp_lineage(source, params.refresh_ts, params.source_system, d.source_table)
         stored = materialize_table(spark, bronze, target, d.bronze_table, d.bronze_comment,
                                    bronze_properties(d, params.source_system))
-        out.append((d.source_table, d.bronze_table, source.count(), stored.count()))
+        out.append((d.source_table, d.bronze_table, int(obs.get["rows"]), stored.count()))
     return out
 
 
@@ -88,37 +92,38 @@ def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], target:
     return report, metrics
 
 
-def build_marts(silver: Mapping[str, DataFrame], params: RunParams) -> dict[str, tuple[DataFrame, str]]:
-    """The seven marts as lazy DataFrames with their table comments."""
-    s, a, t = silver, params.as_of, params.refresh_ts
-    return {
-        "customer_360": (marts.customer_360(
-            s["customers"], s["subscriptions"], s["plans"], s["billing"], s["device_inventory"],
-            s["usage_data"], s["service_tickets"], a, t), marts.CUSTOMER_360_COMMENT),
-        "churn_risk_analysis": (marts.churn_risk_analysis(
-            s["customers"], s["subscriptions"], s["plans"], s["billing"], s["device_inventory"],
-            s["usage_data"], s["service_tickets"], a, t), marts.CHURN_RISK_COMMENT),
-        "revenue_analytics": (marts.revenue_analytics(
-            s["plans"], s["subscriptions"], s["customers"], s["billing"], t), marts.REVENUE_COMMENT),
-        "usage_analytics": (marts.usage_analytics(
-            s["usage_data"], s["customers"], s["subscriptions"], s["plans"], a, t),
-            marts.USAGE_COMMENT),
-        "network_coverage_analysis": (marts.network_coverage_analysis(
-            s["network_towers"], s["customers"], a, t), marts.COVERAGE_COMMENT),
-        "device_lifecycle_management": (marts.device_lifecycle_management(
-            s["device_inventory"], a, t), marts.DEVICE_COMMENT),
-        "support_metrics": (marts.support_metrics(s["service_tickets"], a, t),
-                            marts.SUPPORT_COMMENT),
-    }
+MART_BUILDERS = {
+    "customer_360": (lambda s, a, t: marts.customer_360(
+        s["customers"], s["subscriptions"], s["plans"], s["billing"], s["device_inventory"],
+        s["usage_data"], s["service_tickets"], a, t), marts.CUSTOMER_360_COMMENT),
+    "churn_risk_analysis": (lambda s, a, t: marts.churn_risk_analysis(
+        s["customers"], s["subscriptions"], s["plans"], s["billing"], s["device_inventory"],
+        s["usage_data"], s["service_tickets"], a, t), marts.CHURN_RISK_COMMENT),
+    "revenue_analytics": (lambda s, a, t: marts.revenue_analytics(
+        s["plans"], s["subscriptions"], s["customers"], s["billing"], t), marts.REVENUE_COMMENT),
+    "usage_analytics": (lambda s, a, t: marts.usage_analytics(
+        s["usage_data"], s["customers"], s["subscriptions"], s["plans"], a, t), marts.USAGE_COMMENT),
+    "network_coverage_analysis": (lambda s, a, t: marts.network_coverage_analysis(
+        s["network_towers"], s["customers"], a, t), marts.COVERAGE_COMMENT),
+    "device_lifecycle_management": (lambda s, a, t: marts.device_lifecycle_management(
+        s["device_inventory"], a, t), marts.DEVICE_COMMENT),
+    "support_metrics": (lambda s, a, t: marts.support_metrics(s["service_tickets"], a, t),
+                        marts.SUPPORT_COMMENT),
+}
+
+
+def build_mart(name: str, silver: Mapping[str, DataFrame], params: RunParams) -> tuple[DataFrame, str]:
+    """One mart as a lazy DataFrame, with its table comment."""
+    builder, comment = MART_BUILDERS[name]
+    return builder(silver, params.as_of, params.refresh_ts), comment
 
 
 def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], target: Target,
                  params: RunParams, names: tuple[str, ...] = MART_NAMES) -> list[tuple]:
     """Write the gold marts; returns (mart, row_count) per mart."""
-    built = build_marts(silver, params)
     out = []
     for name in names:
-        df, comment = built[name]
+        df, comment = build_mart(name, silver, params)
         stored = materialize_table(spark, df, target, name, comment, {"quality": "gold"})
         out.append((name, stored.count()))
     return out
@@ -137,11 +142,10 @@ def full_refresh(spark: SparkSession, read: SourceReader, target: Target, params
     bronze_rows = land_bronze(spark, lambda d: sources[d.name], target, params, descriptors)
     bronze = {d.name: spark.table(target.table(d.bronze_table)) for d in descriptors}
     cleansers = tuple(c for c in CLEANSERS if c.source in bronze)
-    _, metrics = refresh_silver(spark, bronze, target, params, cleansers)
+    report, metrics = refresh_silver(spark, bronze, target, params, cleansers)
     silver = {c.source: spark.table(target.table(c.silver_table)) for c in cleansers}
     gold_rows = refresh_gold(spark, silver, target, params)
     tables = [(b, "bronze", n) for _, b, _, n in bronze_rows]
-    tables += [(c.silver_table, "silver", spark.table(target.table(c.silver_table)).count())
-               for c in cleansers]
+    tables += [(c.silver_table, "silver", kept) for c, (_, _, kept, _, _) in zip(cleansers, report)]
     tables += [(m, "gold", n) for m, n in gold_rows]
     return tables, metrics

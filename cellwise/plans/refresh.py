@@ -14,6 +14,7 @@ stored as properties of each silver table (``expectations.<rule>.passed`` /
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +24,25 @@ from cellwise.operators import marts
 from cellwise.operators.cleansers import CLEANSERS, Cleanser
 from cellwise.operators.profiling import assert_conformant
 from cellwise.operators.quality import apply_drop_rules, metrics_rows, observe_rules
-from cellwise.plans.tables import Target, materialize_table, set_table_metadata
+from cellwise.plans.tables import Target, ensure_namespace, materialize_table, set_table_metadata
 from cellwise.settings import RunParams
 from cellwise.sources.descriptors import SOURCES, SourceDescriptor
 
 SourceReader = Callable[[SourceDescriptor], DataFrame]
 
+# Tables of one layer are independent; writing several at once keeps the
+# cluster busy while small tables are written.
+DEFAULT_CONCURRENCY = 4
+
+
+def _each(fn, items, concurrency: int) -> list:
+    """``[fn(x) for x in items]``, running up to ``concurrency`` Spark jobs at a time."""
+    items = list(items)
+    if concurrency <= 1 or len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        return list(pool.map(fn, items))
+
 MART_NAMES = ("customer_360", "churn_risk_analysis", "revenue_analytics", "usage_analytics",
               "network_coverage_analysis", "device_lifecycle_management", "support_metrics")
 
@@ -38,22 +52,25 @@ def bronze_properties(d: SourceDescriptor, source_system: str) -> dict[str, str]
 
 
 def land_bronze(spark: SparkSession, read: SourceReader, target: Target, params: RunParams,
-                descriptors: tuple[SourceDescriptor, ...] = SOURCES) -> list[tuple]:
+                descriptors: tuple[SourceDescriptor, ...] = SOURCES,
+                concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple]:
     """Write one bronze table per descriptor: every source row and column plus lineage.
 
     Returns (source_table, bronze_table, rows_read, rows_written) per source.
     Rows read are counted while the table is written, so each source is
     read once; rows written are counted from the stored files' metadata.
     """
-    out = []
-    for d in descriptors:
+    ensure_namespace(spark, target)
+
+    def land(d: SourceDescriptor) -> tuple:
         obs = Observation(f"read_{d.name}")
         source = read(d).observe(obs, F.count(F.lit(1)).alias("rows"))
         bronze = stamp_lineage(source, params.refresh_ts, params.source_system, d.source_table)
         stored = materialize_table(spark, bronze, target, d.bronze_table, d.bronze_comment,
                                    bronze_properties(d, params.source_system))
-        out.append((d.source_table, d.bronze_table, int(obs.get["rows"]), stored.count()))
-    return out
+        return (d.source_table, d.bronze_table, int(obs.get["rows"]), stored.count())
+
+    return _each(land, descriptors, concurrency)
 
 
 def write_silver(spark: SparkSession, bronze: DataFrame, c: Cleanser, target: Target,
@@ -75,17 +92,19 @@ def write_silver(spark: SparkSession, bronze: DataFrame, c: Cleanser, target: Ta
 
 
 def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], target: Target,
-                   params: RunParams,
-                   cleansers: tuple[Cleanser, ...] = CLEANSERS) -> tuple[list[tuple], list[tuple]]:
+                   params: RunParams, cleansers: tuple[Cleanser, ...] = CLEANSERS,
+                   concurrency: int = DEFAULT_CONCURRENCY) -> tuple[list[tuple], list[tuple]]:
     """Write the silver tables.
 
     Returns the per-dataset report (dataset, rows_in, rows_kept,
     rows_dropped, warned_rows) and the per-rule metrics (dataset, rule,
     action, passed, failed).
     """
+    ensure_namespace(spark, target)
+    written = _each(lambda c: write_silver(spark, bronze[c.source], c, target, params)[1],
+                    cleansers, concurrency)
     report, metrics = [], []
-    for c in cleansers:
-        _, observed = write_silver(spark, bronze[c.source], c, target, params)
+    for c, observed in zip(cleansers, written):
         rows_in, kept, warned = int(observed["rows"]), int(observed["kept"]), int(observed["warned"])
         report.append((c.rules.dataset, rows_in, kept, rows_in - kept, warned))
         metrics.extend(metrics_rows(c.rules, observed))
@@ -119,14 +138,17 @@ def build_mart(name: str, silver: Mapping[str, DataFrame], params: RunParams) ->
 
 
 def refresh_gold(spark: SparkSession, silver: Mapping[str, DataFrame], target: Target,
-                 params: RunParams, names: tuple[str, ...] = MART_NAMES) -> list[tuple]:
+                 params: RunParams, names: tuple[str, ...] = MART_NAMES,
+                 concurrency: int = DEFAULT_CONCURRENCY) -> list[tuple]:
     """Write the gold marts; returns (mart, row_count) per mart."""
-    out = []
-    for name in names:
+    ensure_namespace(spark, target)
+
+    def write(name: str) -> tuple:
         df, comment = build_mart(name, silver, params)
         stored = materialize_table(spark, df, target, name, comment, {"quality": "gold"})
-        out.append((name, stored.count()))
-    return out
+        return (name, stored.count())
+
+    return _each(write, names, concurrency)
 
 
 def full_refresh(spark: SparkSession, read: SourceReader, target: Target, params: RunParams,

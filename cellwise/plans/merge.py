@@ -51,6 +51,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
         materialize_table(spark, latest_versions(incoming, key, version).repartition(BUCKET),
                           target, name, comment, props, partition_by=(BUCKET,))
     else:
+        spark.catalog.refreshTable(table)
         stored = spark.table(table)
         touched = incoming.select(BUCKET).distinct()
         merged = latest_versions(
@@ -65,6 +66,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
 
 def current_table(spark: SparkSession, target: Target, name: str) -> DataFrame:
     """The stored current state without its bucket column."""
+    spark.catalog.refreshTable(target.table(name))
     return spark.table(target.table(name)).drop(BUCKET)
 
 
@@ -101,6 +103,7 @@ def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: st
         materialize_table(spark, incoming.repartition(PART), target, name, None,
                           {"quality": "streaming"}, partition_by=(PART,))
         return
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
     touched = incoming.select(PART).distinct()
     s = stored.join(touched, PART, "left_semi").alias("s")
@@ -140,6 +143,7 @@ def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str
         materialize_table(spark, rows.repartition(PART), target, name, None,
                           {"quality": "streaming"}, partition_by=(PART,))
         return
+    spark.catalog.refreshTable(table)
     stored = spark.table(table)
     touched = rows.select(PART).distinct()
     kept = (stored.join(touched, PART, "left_semi")

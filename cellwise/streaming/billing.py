@@ -20,7 +20,7 @@ def billing_upsert(spark: SparkSession, source: StreamSource, target: Target, ta
     the result does not depend on arrival order or batch boundaries.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, target, table, "BillingID", buckets=buckets,
+        upsert_latest(batch.sparkSession, batch, target, table, "BillingID", buckets=buckets,
                       comment="Current state of bills, maintained from the bill stream")
 
     return drain(source.read(spark).writeStream
@@ -31,4 +31,6 @@ def billing_upsert(spark: SparkSession, source: StreamSource, target: Target, ta
 
 
 def read_current(spark: SparkSession, target: Target, table: str) -> DataFrame:
+    """The stored current state, refreshed after the stream's writes."""
+    spark.catalog.refreshTable(target.table(table))
     return current_table(spark, target, table)

@@ -30,10 +30,11 @@ def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
     reopened or closed later moves between the counts.
     """
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         valid = batch.filter(F.col("TicketID").isNotNull() & F.col("CustomerID").isNotNull())
-        current = upsert_latest(spark, valid, target, current_name, "TicketID", buckets=buckets,
+        current = upsert_latest(session, valid, target, current_name, "TicketID", buckets=buckets,
                                 comment="Current state of tickets, maintained from the ticket stream")
-        materialize_table(spark, backlog(current), target, backlog_name,
+        materialize_table(session, backlog(current), target, backlog_name,
                           "Open and closed tickets per priority", {"quality": "streaming"})
 
     return drain(source.read(spark).writeStream
@@ -44,8 +45,11 @@ def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
 
 
 def read_backlog(spark: SparkSession, target: Target, backlog_name: str) -> DataFrame:
+    """The stored backlog, refreshed after the stream's writes."""
+    spark.catalog.refreshTable(target.table(backlog_name))
     return spark.table(target.table(backlog_name))
 
 
 def read_current(spark: SparkSession, target: Target, current_name: str) -> DataFrame:
+    spark.catalog.refreshTable(target.table(current_name))
     return current_table(spark, target, current_name)

@@ -73,7 +73,7 @@ def usage_daily_totals(spark: SparkSession, source: StreamSource, target: Target
     keys = ("CustomerID", "SubscriptionID", "UsageDate")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merge_sums(spark, _partial_totals(batch, keys), target, table, keys,
+        merge_sums(batch.sparkSession, _partial_totals(batch, keys), target, table, keys,
                    TOTAL_COLUMNS + ("RecordCount",), batch_id, by_month("UsageDate"))
 
     return drain(clean_usage(source.read(spark)).writeStream
@@ -84,7 +84,12 @@ def usage_daily_totals(spark: SparkSession, source: StreamSource, target: Target
 
 
 def read_totals(spark: SparkSession, target: Target, table: str) -> DataFrame:
-    """The stored totals without bookkeeping columns."""
+    """The stored totals without bookkeeping columns.
+
+    The table is refreshed first: micro-batches write it through the
+    stream's own session, so this session's file listing may be stale.
+    """
+    spark.catalog.refreshTable(target.table(table))
     return spark.table(target.table(table)).drop(LAST_BATCH, PART)
 
 
@@ -123,12 +128,14 @@ def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, ta
     limit = F.lit(threshold).cast("decimal(10,2)")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
         partial = batch.groupBy(*keys).agg(F.sum("RoamingCharges").alias("RoamingCharges"),
                                            F.count(F.lit(1)).alias("RecordCount"))
         name, log = target.table(table), target.table(alert_log)
         after = F.col("RoamingCharges")
-        if spark.catalog.tableExists(name):
-            stored = (spark.table(name)
+        if session.catalog.tableExists(name):
+            session.catalog.refreshTable(name)
+            stored = (session.table(name)
                       .join(partial.select(by_month("UsageDate").alias(PART)).distinct(), PART,
                             "left_semi")
                       .select(*keys, F.col("RoamingCharges").alias("before"), LAST_BATCH))
@@ -142,11 +149,12 @@ def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, ta
             partial_state = partial
         alerts = (partial_state.filter(after > limit)
                   .select(*keys, F.lit(batch_id).cast("long").alias("AlertBatch")))
-        if spark.catalog.tableExists(log):
-            alerts = alerts.join(spark.table(log).select(*keys), list(keys), "left_anti")
+        if session.catalog.tableExists(log):
+            session.catalog.refreshTable(log)
+            alerts = alerts.join(session.table(log).select(*keys), list(keys), "left_anti")
         (alerts.write.mode("append").format("parquet")
          .option("path", target.path(alert_log)).saveAsTable(log))
-        merge_sums(spark, partial, target, table, keys, ("RoamingCharges", "RecordCount"),
+        merge_sums(session, partial, target, table, keys, ("RoamingCharges", "RecordCount"),
                    batch_id, by_month("UsageDate"))
 
     return drain(clean_usage(source.read(spark)).writeStream
@@ -185,7 +193,7 @@ def usage_windows(spark: SparkSession, source: StreamSource, target: Target, tab
                        *TOTAL_COLUMNS, "RecordCount"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(spark, batch, target, table, keys, by_month("WindowStart"))
+        replace_rows(batch.sparkSession, batch, target, table, keys, by_month("WindowStart"))
 
     return drain(windows.writeStream.outputMode("update")
                  .foreachBatch(apply)

@@ -9,11 +9,16 @@ folder (see ``target_for``) and return the stored table.
 Run parameters default to the data's reference date (``REFERENCE_DATE``)
 with ``run_ts`` at its midnight, so repeated runs are identical; pass a
 ``RunParams`` for an operational run.
+
+The source timestamps are UTC, and ticket hours, date cut-offs and the
+refresh time are read in the session time zone, so every job sets the
+session time zone to UTC before it builds its plan.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import hashlib
 import os
 
@@ -38,6 +43,15 @@ DEFAULT = RunParams()
 
 # ------------------------------------------------------------------ plumbing
 
+def _in_utc(job):
+    """Run ``job(spark, source_dir)`` with the session time zone set to UTC."""
+    @functools.wraps(job)
+    def run(spark: SparkSession, source_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        return job(spark, source_dir)
+    return run
+
+
 def target_for(spark: SparkSession, source_dir: str, prefix: str = "cellwise") -> Target:
     """The namespace a job writes to for ``source_dir``.
 
@@ -102,41 +116,49 @@ def _write_silver(spark: SparkSession, source_dir: str, name: str,
     return stored
 
 
+@_in_utc
 def customers_silver(spark, source_dir):
     """Customers with an id and a plausible e-mail, typed; unknown statuses flagged."""
     return _write_silver(spark, source_dir, "customers")
 
 
+@_in_utc
 def plans_silver(spark, source_dir):
     """Plans with an id and a name, prices and allowances as decimals."""
     return _write_silver(spark, source_dir, "plans")
 
 
+@_in_utc
 def subscriptions_silver(spark, source_dir):
     """Lines with subscription, customer and plan ids; unknown statuses flagged."""
     return _write_silver(spark, source_dir, "subscriptions")
 
 
+@_in_utc
 def billing_silver(spark, source_dir):
     """Bills rounded to cents with outstanding amount and paid/overdue flags."""
     return _write_silver(spark, source_dir, "billing")
 
 
+@_in_utc
 def usage_data_silver(spark, source_dir):
     """Usage in gigabytes with rounded measures and a roaming flag."""
     return _write_silver(spark, source_dir, "usage_data")
 
 
+@_in_utc
 def service_tickets_silver(spark, source_dir):
     """Tickets with resolution hours and a closed flag."""
     return _write_silver(spark, source_dir, "service_tickets")
 
 
+@_in_utc
 def device_inventory_silver(spark, source_dir):
     """Devices with warranty-expired and assigned flags."""
     return _write_silver(spark, source_dir, "device_inventory")
 
 
+@_in_utc
 def network_towers_silver(spark, source_dir):
     """Cell sites with six-place coordinates and an operational flag."""
     return _write_silver(spark, source_dir, "network_towers")
@@ -153,36 +175,43 @@ def _mart(spark: SparkSession, source_dir: str, name: str,
                              {"quality": "gold"})
 
 
+@_in_utc
 def customer_360(spark, source_dir):
     """Wide customer profile over active lines, bills, active devices, usage and tickets."""
     return _mart(spark, source_dir, "customer_360")
 
 
+@_in_utc
 def churn_risk_analysis(spark, source_dir):
     """Rule-based churn score, category, actions and lifetime value."""
     return _mart(spark, source_dir, "churn_risk_analysis")
 
 
+@_in_utc
 def revenue_analytics(spark, source_dir):
     """Revenue, collection and recurring revenue per plan."""
     return _mart(spark, source_dir, "revenue_analytics")
 
 
+@_in_utc
 def usage_analytics(spark, source_dir):
     """Trailing usage against allowances per customer and plan."""
     return _mart(spark, source_dir, "usage_analytics")
 
 
+@_in_utc
 def network_coverage_analysis(spark, source_dir):
     """Tower mix, 5G share and expansion priority per city."""
     return _mart(spark, source_dir, "network_coverage_analysis")
 
 
+@_in_utc
 def device_lifecycle_management(spark, source_dir):
     """Stock, warranty and upgrade counts per device model."""
     return _mart(spark, source_dir, "device_lifecycle_management")
 
 
+@_in_utc
 def support_metrics(spark, source_dir):
     """Support volume, resolution time and SLA per issue type and priority."""
     return _mart(spark, source_dir, "support_metrics")
@@ -190,26 +219,31 @@ def support_metrics(spark, source_dir):
 
 # ------------------------------------------------------------ mart reports
 
+@_in_utc
 def customer_preview(spark, source_dir):
     """Ten rows of the customer profile."""
     return reports.customer_preview(_mart(spark, source_dir, "customer_360", write=False))
 
 
+@_in_utc
 def high_risk_customers(spark, source_dir):
     """High churn-risk profile rows, largest bill first."""
     return reports.high_risk_customers(_mart(spark, source_dir, "customer_360", write=False))
 
 
+@_in_utc
 def revenue_by_plan(spark, source_dir):
     """Plans ranked by total revenue."""
     return reports.revenue_by_plan(_mart(spark, source_dir, "revenue_analytics", write=False))
 
 
+@_in_utc
 def churn_summary(spark, source_dir):
     """Rows, mean score and lifetime value per churn category."""
     return reports.churn_summary(_mart(spark, source_dir, "churn_risk_analysis", write=False))
 
 
+@_in_utc
 def usage_profile_matrix(spark, source_dir):
     """Data x voice usage profiles with counts and upgrade candidates."""
     return reports.usage_profile_matrix(_mart(spark, source_dir, "usage_analytics", write=False))
@@ -217,11 +251,13 @@ def usage_profile_matrix(spark, source_dir):
 
 # ------------------------------------------------------------------ rollups
 
+@_in_utc
 def customer_usage_30d(spark, source_dir):
     """Trailing thirty-day usage totals per customer."""
     return rollups.customer_usage_30d(silver(spark, source_dir, "usage_data"), DEFAULT.as_of)
 
 
+@_in_utc
 def customer_ticket_rollup(spark, source_dir):
     """Ticket counts and mean resolution hours per customer."""
     return rollups.customer_ticket_rollup(silver(spark, source_dir, "service_tickets")).select(
@@ -229,11 +265,13 @@ def customer_ticket_rollup(spark, source_dir):
         "AvgResolutionTimeHours")
 
 
+@_in_utc
 def customer_usage_recency(spark, source_dir):
     """Latest usage date per customer and days since."""
     return rollups.customer_usage_recency(silver(spark, source_dir, "usage_data"), DEFAULT.as_of)
 
 
+@_in_utc
 def top_data_users(spark, source_dir):
     """The hundred heaviest data users of the trailing thirty days."""
     return reports.top_data_users(customer_usage_30d(spark, source_dir))
@@ -241,38 +279,45 @@ def top_data_users(spark, source_dir):
 
 # ------------------------------------------------------- operational reports
 
+@_in_utc
 def revenue_by_month(spark, source_dir):
     """Billed, collected and outstanding per billing month, each bill once."""
     return reports.revenue_by_month(current_silver(spark, source_dir, "billing"))
 
 
+@_in_utc
 def overdue_aging(spark, source_dir):
     """Overdue bills by days-past-due bucket."""
     return reports.overdue_aging(current_silver(spark, source_dir, "billing"), DEFAULT.as_of)
 
 
+@_in_utc
 def plan_subscriber_counts(spark, source_dir):
     """Lines, active lines and active customers per plan, from current lines."""
     return reports.plan_subscriber_counts(_current(spark, source_dir, "subscriptions"),
                                           silver(spark, source_dir, "plans"))
 
 
+@_in_utc
 def city_coverage_counts(spark, source_dir):
     """Towers and customers per city, each counted once."""
     return reports.city_coverage_counts(silver(spark, source_dir, "network_towers"),
                                         silver(spark, source_dir, "customers"))
 
 
+@_in_utc
 def sla_breaches(spark, source_dir):
     """Closed ticket rows judged against their priority's limit."""
     return reports.sla_breaches(silver(spark, source_dir, "service_tickets"))
 
 
+@_in_utc
 def agent_workload(spark, source_dir):
     """Tickets and resolution hours per agent, each ticket once."""
     return reports.agent_workload(current_silver(spark, source_dir, "service_tickets"))
 
 
+@_in_utc
 def device_upgrade_candidates(spark, source_dir):
     """Assigned devices due for an upgrade."""
     return reports.device_upgrade_candidates(silver(spark, source_dir, "device_inventory"),
@@ -281,21 +326,25 @@ def device_upgrade_candidates(spark, source_dir):
 
 # ----------------------------------------------------------------- profiles
 
+@_in_utc
 def orphan_references(spark, source_dir):
     """References to missing parents, per relationship."""
     return profiling.orphan_references(read_sources(spark, source_dir))
 
 
+@_in_utc
 def duplicate_keys(spark, source_dir):
     """Null, repeated keys and exact repeats per raw table."""
     return profiling.duplicate_keys(read_sources(spark, source_dir))
 
 
+@_in_utc
 def column_null_profile(spark, source_dir):
     """NULLs and distinct values of every raw column."""
     return profiling.column_null_profile(read_sources(spark, source_dir))
 
 
+@_in_utc
 def schema_conformance(spark, source_dir):
     """Columns the cleansers read, as delivered by each source."""
     return profiling.schema_conformance(spark, read_sources(spark, source_dir))
@@ -310,26 +359,31 @@ def _upsert_current(spark, source_dir, name):
                          comment=f"Current state: latest version of each {d.primary_key}")
 
 
+@_in_utc
 def customers_current(spark, source_dir):
     """Latest version of each customer, merged into a current-state table."""
     return _upsert_current(spark, source_dir, "customers")
 
 
+@_in_utc
 def subscriptions_current(spark, source_dir):
     """Latest version of each line, merged into a current-state table."""
     return _upsert_current(spark, source_dir, "subscriptions")
 
 
+@_in_utc
 def billing_current(spark, source_dir):
     """Latest version of each bill, merged into a current-state table."""
     return _upsert_current(spark, source_dir, "billing")
 
 
+@_in_utc
 def tickets_current(spark, source_dir):
     """Latest version of each ticket, merged into a current-state table."""
     return _upsert_current(spark, source_dir, "service_tickets")
 
 
+@_in_utc
 def customer_history(spark, source_dir):
     """Customer versions as validity intervals, stored as a history table."""
     history = versions.change_history(read_source(spark, source_dir, "customers"), "CustomerID")
@@ -338,6 +392,7 @@ def customer_history(spark, source_dir):
                              {"quality": "history"})
 
 
+@_in_utc
 def usage_dedup(spark, source_dir):
     """Usage rows with exact re-sent repeats removed."""
     return versions.exact_dedup(read_source(spark, source_dir, "usage_data"))
@@ -349,6 +404,7 @@ def _current_inputs(spark, source_dir, params=DEFAULT):
                      if name in versioned else silver(spark, source_dir, name, params))
 
 
+@_in_utc
 def customer_profile_current(spark, source_dir):
     """The customer profile built from current versions of customers, lines, bills, tickets."""
     s = _current_inputs(spark, source_dir)
@@ -357,6 +413,7 @@ def customer_profile_current(spark, source_dir):
                               DEFAULT.as_of, DEFAULT.refresh_ts)
 
 
+@_in_utc
 def churn_risk_current(spark, source_dir):
     """Churn scoring built from current versions of customers, lines, bills, tickets."""
     s = _current_inputs(spark, source_dir)
@@ -367,6 +424,7 @@ def churn_risk_current(spark, source_dir):
 
 # ------------------------------------------------------------------ quality
 
+@_in_utc
 def expectation_metrics(spark, source_dir):
     """Passed and failed input rows per dataset and rule (31 rules)."""
     parts = [expectation_counts(c.project(read_source(spark, source_dir, c.source), DEFAULT.as_of),
@@ -377,6 +435,7 @@ def expectation_metrics(spark, source_dir):
     return out.drop("ord")
 
 
+@_in_utc
 def rejected_rows(spark, source_dir):
     """Every input row a drop rule removes, stored in a quarantine table."""
     parts = [rejected(c.project(read_source(spark, source_dir, c.source), DEFAULT.as_of),
@@ -388,6 +447,7 @@ def rejected_rows(spark, source_dir):
                              "Quarantine: input rows removed by drop rules", {"quality": "quarantine"})
 
 
+@_in_utc
 def lineage_stamp(spark, source_dir):
     """Device inventory with lineage columns appended."""
     return bronze(spark, source_dir, "device_inventory")
@@ -413,6 +473,7 @@ TABLE_REPORT = T.StructType([
     T.StructField("row_count", T.LongType())])
 
 
+@_in_utc
 def bronze_ingest(spark, source_dir):
     """Land the eight sources as bronze tables; rows read and written per source."""
     rows = refresh.land_bronze(spark, _file_reader(spark, source_dir),
@@ -420,6 +481,7 @@ def bronze_ingest(spark, source_dir):
     return spark.createDataFrame(rows, BRONZE_REPORT)
 
 
+@_in_utc
 def silver_refresh(spark, source_dir):
     """Write the eight silver tables; rows in, kept, dropped and warned per dataset."""
     sources = {d.name: bronze(spark, source_dir, d.name) for d in SOURCES}
@@ -427,6 +489,7 @@ def silver_refresh(spark, source_dir):
     return spark.createDataFrame(report, SILVER_REPORT)
 
 
+@_in_utc
 def gold_refresh(spark, source_dir):
     """Rebuild the seven marts from stored silver tables; rows per mart."""
     target = target_for(spark, source_dir)
@@ -436,6 +499,7 @@ def gold_refresh(spark, source_dir):
     return spark.createDataFrame(refresh.refresh_gold(spark, stored, target, DEFAULT), GOLD_REPORT)
 
 
+@_in_utc
 def full_refresh(spark, source_dir):
     """Land, clean and rebuild all 23 tables; rows per written table."""
     tables, _ = refresh.full_refresh(spark, _file_reader(spark, source_dir),
@@ -445,18 +509,21 @@ def full_refresh(spark, source_dir):
 
 # ------------------------------------------------------------- approximate
 
+@_in_utc
 def approx_active_customers_by_city(spark, source_dir):
     """Estimated distinct active customers per city."""
     from cellwise.operators.approx import approx_active_customers_by_city as run
     return run(silver(spark, source_dir, "customers"))
 
 
+@_in_utc
 def approx_resolution_quantiles(spark, source_dir):
     """Estimated resolution-hour quantiles per issue type and priority."""
     from cellwise.operators.approx import approx_resolution_quantiles as run
     return run(silver(spark, source_dir, "service_tickets"))
 
 
+@_in_utc
 def approx_heavy_usage_customers(spark, source_dir):
     """Customers producing a large share of usage rows, estimated."""
     from cellwise.operators.approx import approx_heavy_usage_customers as run
@@ -476,6 +543,7 @@ def _save_metrics(spark, target: Target, name: str, result) -> None:
                       f"{name}_metrics", f"Evaluation of the {name} model", {"quality": "model"})
 
 
+@_in_utc
 def churn_propensity_model(spark, source_dir):
     """Learned probability that a customer is inactive; model and holdout ROC area saved."""
     from cellwise.operators.models import churn_propensity
@@ -491,6 +559,7 @@ def churn_propensity_model(spark, source_dir):
                              "Churn propensity per customer", {"quality": "model"})
 
 
+@_in_utc
 def resolution_time_model(spark, source_dir):
     """Learned resolution hours per ticket; model and holdout errors saved."""
     from cellwise.operators.models import resolution_time

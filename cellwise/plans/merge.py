@@ -2,7 +2,8 @@
 
 A current-state table holds the latest version of every key.  It is stored
 partitioned by a hash bucket of the key, so a merge rewrites only the
-buckets its batch touches: the stored rows of those buckets are read (the
+buckets its batch touches (rows stay spread over the tasks of the preceding
+aggregation; no bucket is funnelled through one task): the stored rows of those buckets are read (the
 semi join on the bucket column prunes the rest), unioned with the batch,
 reduced to the latest version per key, checkpointed to cut the lineage
 from the table being replaced, and written back with dynamic partition
@@ -48,7 +49,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
     incoming = with_bucket(batch.filter(F.col(key).isNotNull()), key, buckets)
     props = {"quality": "current", "merge_key": key, "version_column": version}
     if not spark.catalog.tableExists(table):
-        materialize_table(spark, latest_versions(incoming, key, version).repartition(BUCKET),
+        materialize_table(spark, latest_versions(incoming, key, version),
                           target, name, comment, props, partition_by=(BUCKET,))
     else:
         spark.catalog.refreshTable(table)
@@ -58,7 +59,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
             stored.join(touched, BUCKET, "left_semi").unionByName(incoming.select(*stored.columns)),
             key, version)
         ensure_checkpoint_dir(spark)
-        merged = merged.select(*stored.columns).repartition(BUCKET)
+        merged = merged.select(*stored.columns)
         _overwrite_partitions(spark, merged.checkpoint(eager=True), table)
         set_table_metadata(spark, table, comment, props)
     return current_table(spark, target, name)
@@ -100,7 +101,7 @@ def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: st
     table = target.table(name)
     incoming = _with_part(partial, partition).withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))
     if not spark.catalog.tableExists(table):
-        materialize_table(spark, incoming.repartition(PART), target, name, None,
+        materialize_table(spark, incoming, target, name, None,
                           {"quality": "streaming"}, partition_by=(PART,))
         return
     spark.catalog.refreshTable(table)
@@ -124,7 +125,7 @@ def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: st
             cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(F.lit(batch_id))
                         .cast("long").alias(c))
     ensure_checkpoint_dir(spark)
-    out = joined.select(*cols).select(*stored.columns).repartition(PART).checkpoint(eager=True)
+    out = joined.select(*cols).select(*stored.columns).checkpoint(eager=True)
     _overwrite_partitions(spark, out, table)
 
 
@@ -140,7 +141,7 @@ def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str
     table = target.table(name)
     rows = _with_part(rows, partition)
     if not spark.catalog.tableExists(table):
-        materialize_table(spark, rows.repartition(PART), target, name, None,
+        materialize_table(spark, rows, target, name, None,
                           {"quality": "streaming"}, partition_by=(PART,))
         return
     spark.catalog.refreshTable(table)
@@ -150,4 +151,4 @@ def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str
             .join(rows.select(*keys), list(keys), "left_anti"))
     ensure_checkpoint_dir(spark)
     out = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
-    _overwrite_partitions(spark, out.repartition(PART).checkpoint(eager=True), table)
+    _overwrite_partitions(spark, out.checkpoint(eager=True), table)

@@ -40,15 +40,22 @@ def shared_scratch(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as configured on the session.
 
     Reads ``spark.checkpoint.dir`` (or the directory set on the SparkContext).
-    Raises when neither is set: intermediate tables must live on storage
-    every executor can reach.
+    On a cluster it raises when neither is set: intermediate tables must
+    live on storage every executor can reach.  In local mode all executors
+    share the one machine, so a local folder is created and registered as
+    the checkpoint directory instead.
     """
-    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        import tempfile
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="cellwise-local-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 

@@ -572,3 +572,28 @@ def resolution_time_model(spark, source_dir):
                       "Agent encoding used by the resolution time model", {"quality": "model"})
     return materialize_table(spark, result.predictions, target, "resolution_time_predictions",
                              "Predicted resolution hours of held-out tickets", {"quality": "model"})
+
+
+# ------------------------------------------------------------ added reports
+
+@_in_utc
+def customer_churn_rollup(spark, source_dir):
+    """Per-customer churn summary without forming the line x bill x device fan-out."""
+    s = silver_all(spark, source_dir)
+    return marts.customer_churn_rollup(s["customers"], s["subscriptions"], s["plans"], s["billing"],
+                                       s["device_inventory"], s["usage_data"], s["service_tickets"],
+                                       DEFAULT.as_of)
+
+
+@_in_utc
+def payment_method_mix_by_month(spark, source_dir):
+    """Bills and amounts per payment method and billing month, each bill once."""
+    return reports.payment_method_mix_by_month(current_silver(spark, source_dir, "billing"))
+
+
+@_in_utc
+def plan_overage_summary(spark, source_dir):
+    """Customers over their plan's monthly data allowance, per plan and month."""
+    return reports.plan_overage_summary(silver(spark, source_dir, "usage_data"),
+                                        _current(spark, source_dir, "subscriptions"),
+                                        silver(spark, source_dir, "plans"))

@@ -190,3 +190,45 @@ def device_upgrade_candidates(devices: DataFrame, as_of: dt.date, min_age_days:
             .select("DeviceID", "CustomerID", "Manufacturer", "Model",
                     age.alias("DeviceAgeDays"),
                     F.coalesce(lapsed, F.lit(False)).alias("HighPriority")))
+
+
+def payment_method_mix_by_month(bills: DataFrame) -> DataFrame:
+    """Bills, billed and collected amounts per billing month and payment method.
+
+    ``bills`` is the cleansed current state of the bills.  ``ShareOfBills``
+    is the method's percentage of the month's bills; the month total is a
+    window over the already aggregated rows (a handful per month).
+    """
+    per_method = (bills.groupBy(F.trunc("BillingDate", "month").alias("BillingMonth"), "PaymentMethod")
+                  .agg(F.count(F.lit(1)).alias("Bills"),
+                       F.sum("TotalAmount").alias("Billed"),
+                       F.sum("PaidAmount").alias("Collected")))
+    month = Window.partitionBy("BillingMonth")
+    return per_method.withColumn("MonthBills", F.sum("Bills").over(month)).select(
+        "BillingMonth", "PaymentMethod", "Bills", "Billed", "Collected",
+        F.expr("ROUND(Bills * 100.0 / NULLIF(MonthBills, 0), 2)").alias("ShareOfBills"))
+
+
+def plan_overage_summary(usage: DataFrame, lines: DataFrame, plans: DataFrame) -> DataFrame:
+    """Customers over their plan's monthly data allowance, per plan and usage month.
+
+    Usage is summed per line and month first, mapped to plans through the
+    current lines, and compared per customer, plan and month with the
+    plan's data allowance (limited plans with a known allowance only).
+    ``ExcessDataGB`` sums the gigabytes above the allowance.
+    """
+    per_line = (usage.groupBy("SubscriptionID", "CustomerID",
+                              F.trunc("UsageDate", "month").alias("UsageMonth"))
+                .agg(F.sum("DataUsedGB").alias("gb")))
+    mapped = per_line.join(lines.filter(F.col("PlanID").isNotNull()).select("SubscriptionID", "PlanID"),
+                           "SubscriptionID")
+    per_customer = mapped.groupBy("PlanID", "CustomerID", "UsageMonth").agg(F.sum("gb").alias("gb"))
+    limited = F.coalesce(F.col("IsUnlimited") == F.lit(False), F.lit(False)) & F.col("DataAllowanceGB").isNotNull()
+    over = limited & (F.col("gb") > F.col("DataAllowanceGB"))
+    return (per_customer.join(plans.select("PlanID", "PlanName", "DataAllowanceGB", "IsUnlimited"), "PlanID")
+            .groupBy("PlanID", "PlanName", "UsageMonth")
+            .agg(F.count(F.lit(1)).alias("Customers"),
+                 F.count_if(over).alias("OverAllowanceCustomers"),
+                 F.sum(F.when(over, F.col("gb") - F.col("DataAllowanceGB"))).alias("excess"))
+            .select("PlanID", "PlanName", "UsageMonth", "Customers", "OverAllowanceCustomers",
+                    F.col("excess").cast("decimal(20,2)").alias("ExcessDataGB")))

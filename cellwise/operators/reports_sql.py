@@ -87,3 +87,28 @@ SELECT DeviceID, CustomerID, Manufacturer, Model, CAST({AS_OF} - PurchaseDate AS
        coalesce({AS_OF} - WarrantyExpiration > 180, FALSE) AS HighPriority
 FROM devices_s WHERE IsAssignedToCustomer AND {AS_OF} - PurchaseDate > 730
 """
+
+PAYMENT_METHOD_MIX_BY_MONTH_SQL = WITH_ALL + f"""
+SELECT BillingMonth, PaymentMethod, Bills, Billed, Collected,
+       {half_up_ratio("Bills * 100", "sum(Bills) OVER (PARTITION BY BillingMonth)", 2, "DECIMAL(27,2)")}
+         AS ShareOfBills
+FROM (SELECT CAST(date_trunc('month', BillingDate) AS DATE) AS BillingMonth, PaymentMethod,
+             count(*) AS Bills, CAST(sum(TotalAmount) AS DECIMAL(20,2)) AS Billed,
+             CAST(sum(PaidAmount) AS DECIMAL(20,2)) AS Collected
+      FROM bills_cur GROUP BY 1, 2) m
+"""
+
+PLAN_OVERAGE_SUMMARY_SQL = WITH_ALL + """
+, monthly AS (
+  SELECT l.PlanID, u.CustomerID, CAST(date_trunc('month', u.UsageDate) AS DATE) AS UsageMonth,
+         sum(u.DataUsedGB) AS gb
+  FROM usage_s u JOIN lines_cur l ON u.SubscriptionID = l.SubscriptionID
+  WHERE l.PlanID IS NOT NULL GROUP BY 1, 2, 3)
+SELECT p.PlanID, p.PlanName, m.UsageMonth, count(*) AS Customers,
+       count(*) FILTER (WHERE coalesce(p.IsUnlimited = FALSE, FALSE) AND p.DataAllowanceGB IS NOT NULL
+                        AND m.gb > p.DataAllowanceGB) AS OverAllowanceCustomers,
+       CAST(sum(m.gb - p.DataAllowanceGB) FILTER (WHERE coalesce(p.IsUnlimited = FALSE, FALSE)
+            AND p.DataAllowanceGB IS NOT NULL AND m.gb > p.DataAllowanceGB) AS DECIMAL(20,2)) AS ExcessDataGB
+FROM monthly m JOIN plans_s p ON m.PlanID = p.PlanID
+GROUP BY p.PlanID, p.PlanName, m.UsageMonth
+"""

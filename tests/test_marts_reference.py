@@ -25,6 +25,7 @@ CASES = [
     ("usage_profile_matrix", marts_sql.USAGE_PROFILE_MATRIX_SQL),
     ("customer_profile_current", marts_sql.CUSTOMER_PROFILE_CURRENT_SQL),
     ("churn_risk_current", marts_sql.CHURN_RISK_CURRENT_SQL),
+    ("customer_churn_rollup", marts_sql.CUSTOMER_CHURN_ROLLUP_SQL),
 ]
 
 

@@ -14,6 +14,7 @@ LAZY_JOBS = [
     "column_null_profile", "usage_dedup", "customer_profile_current", "churn_risk_current",
     "expectation_metrics", "lineage_stamp", "approx_active_customers_by_city",
     "approx_resolution_quantiles", "approx_heavy_usage_customers",
+    "customer_churn_rollup", "payment_method_mix_by_month", "plan_overage_summary",
 ]
 MARTS = ["customer_360", "churn_risk_analysis", "revenue_analytics", "usage_analytics",
          "network_coverage_analysis", "device_lifecycle_management", "support_metrics"]

@@ -24,6 +24,8 @@ CASES = [
     ("expectation_metrics", cleansers_sql.EXPECTATION_METRICS_SQL),
     ("usage_dedup", versions_sql.USAGE_DEDUP_SQL),
     ("customer_history", versions_sql.CUSTOMER_HISTORY_SQL),
+    ("payment_method_mix_by_month", reports_sql.PAYMENT_METHOD_MIX_BY_MONTH_SQL),
+    ("plan_overage_summary", reports_sql.PLAN_OVERAGE_SUMMARY_SQL),
 ]
 
 STORED = [

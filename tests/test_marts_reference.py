@@ -35,3 +35,11 @@ def test_mart_matches_reference(spark, request, folder, name, sql):
     source_dir = request.getfixturevalue(folder)
     got = getattr(jobs, name)(spark, source_dir)
     assert diff(got, duck(source_dir), sql) == ""
+
+
+def test_customer_preview_is_ten_rows_of_the_profile(spark, sf001):
+    from collections import Counter
+    preview = Counter(map(tuple, jobs.customer_preview(spark, sf001).collect()))
+    profile = Counter(map(tuple, jobs._mart(spark, sf001, "customer_360", write=False).collect()))
+    assert sum(preview.values()) == min(10, sum(profile.values()))
+    assert not preview - profile

@@ -1,4 +1,18 @@
-"""Streaming ticket backlog per priority, each ticket counted by its latest version."""
+"""Streaming ticket backlog per priority, each ticket counted by its latest version.
+
+Each micro-batch touches few tickets, so the backlog is maintained from
+per-batch count changes instead of re-counting every ticket: the batch's
+tickets are looked up in the current-state table (only the hash buckets
+they fall in are read), their old and new latest versions give a per
+priority change (-1 for the version a ticket leaves, +1 for the one it
+takes), and that change is logged under the batch id before the current
+state is merged.  The backlog is the sum of the logged changes.
+
+Replays are safe: a batch whose change is already logged is not
+recomputed, and the current-state merge is idempotent.  A batch whose
+change is empty logs nothing, and recomputing it after a replay again
+gives no change.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +20,51 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cellwise.plans.merge import current_table, upsert_latest
-from cellwise.plans.tables import Target, materialize_table
+from cellwise.operators.versions import latest_versions
+from cellwise.plans.merge import BUCKET, current_table, upsert_latest, with_bucket
+from cellwise.plans.tables import Target, ensure_namespace, materialize_table
 from cellwise.streaming.common import StreamSource, drain
 
+BATCH = "BatchId"
+
 
 def backlog(current: DataFrame) -> DataFrame:
     """Open and closed tickets per priority from one row per ticket."""
-    closed = F.col("Status") == "Closed"
+    closed = F.coalesce(F.col("Status") == "Closed", F.lit(False))
     return (current.groupBy("Priority")
-            .agg(F.count_if(~F.coalesce(closed, F.lit(False))).alias("OpenTickets"),
-                 F.count_if(F.coalesce(closed, F.lit(False))).alias("ClosedTickets")))
+            .agg(F.count_if(~closed).alias("OpenTickets"), F.count_if(closed).alias("ClosedTickets")))
+
+
+def _contribution(rows: DataFrame, sign: int) -> DataFrame:
+    closed = F.coalesce(F.col("Status") == "Closed", F.lit(False))
+    return rows.select("Priority", F.when(closed, 0).otherwise(sign).alias("open"),
+                       F.when(closed, sign).otherwise(0).alias("closed"))
+
+
+def backlog_change(session: SparkSession, batch: DataFrame, target: Target, current_name: str,
+                   buckets: int) -> DataFrame:
+    """Per-priority change in open and closed counts that merging ``batch`` causes."""
+    incoming = latest_versions(with_bucket(batch, "TicketID", buckets), "TicketID")
+    table = target.table(current_name)
+    if session.catalog.tableExists(table):
+        session.catalog.refreshTable(table)
+        stored = session.table(table)
+        old = (stored.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+               .join(incoming.select("TicketID"), "TicketID", "left_semi"))
+        new = latest_versions(old.unionByName(incoming.select(*stored.columns)), "TicketID")
+        moves = _contribution(old, -1).unionByName(_contribution(new, 1))
+    else:
+        moves = _contribution(incoming, 1)
+    return (moves.groupBy("Priority").agg(F.sum("open").alias("OpenChange"),
+                                          F.sum("closed").alias("ClosedChange"))
+            .filter((F.col("OpenChange") != 0) | (F.col("ClosedChange") != 0)))
+
+
+def _logged(session: SparkSession, log: str, batch_id: int) -> bool:
+    if not session.catalog.tableExists(log):
+        return False
+    session.catalog.refreshTable(log)
+    return session.table(log).filter(F.col(BATCH) == batch_id).limit(1).count() > 0
 
 
 def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
@@ -24,17 +72,27 @@ def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
                    buckets: int = 64) -> StreamingQuery:
     """Maintain the latest version of every ticket and the backlog it implies.
 
-    Rows with a NULL TicketID or CustomerID are ignored.  Each micro-batch
-    is merged into the current-state table (idempotent, newest version
-    wins), then the backlog table is rebuilt from it, so a ticket that is
-    reopened or closed later moves between the counts.
+    Rows with a NULL TicketID or CustomerID are ignored.  A ticket that is
+    reopened or closed in a later version moves between the counts.  The
+    per-batch changes are kept in ``<backlog_name>_changes``; the backlog
+    table is rebuilt from them (a few rows per batch) after each batch.
     """
+    ensure_namespace(spark, target)
+    log_name = f"{backlog_name}_changes"
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         valid = batch.filter(F.col("TicketID").isNotNull() & F.col("CustomerID").isNotNull())
-        current = upsert_latest(session, valid, target, current_name, "TicketID", buckets=buckets,
-                                comment="Current state of tickets, maintained from the ticket stream")
-        materialize_table(session, backlog(current), target, backlog_name,
+        log = target.table(log_name)
+        if not _logged(session, log, batch_id):
+            change = backlog_change(session, valid, target, current_name, buckets)
+            (change.withColumn(BATCH, F.lit(batch_id).cast("long"))
+             .write.mode("append").format("parquet").option("path", target.path(log_name))
+             .saveAsTable(log))
+        upsert_latest(session, valid, target, current_name, "TicketID", buckets=buckets,
+                      comment="Current state of tickets, maintained from the ticket stream")
+        session.catalog.refreshTable(log)
+        materialize_table(session, _sum_changes(session.table(log)), target, backlog_name,
                           "Open and closed tickets per priority", {"quality": "streaming"})
 
     return drain(source.read(spark).writeStream
@@ -44,6 +102,13 @@ def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
                  .start())
 
 
+def _sum_changes(changes: DataFrame) -> DataFrame:
+    return (changes.groupBy("Priority")
+            .agg(F.sum("OpenChange").cast("bigint").alias("OpenTickets"),
+                 F.sum("ClosedChange").cast("bigint").alias("ClosedTickets"))
+            .filter((F.col("OpenTickets") != 0) | (F.col("ClosedTickets") != 0)))
+
+
 def read_backlog(spark: SparkSession, target: Target, backlog_name: str) -> DataFrame:
     """The stored backlog, refreshed after the stream's writes."""
     spark.catalog.refreshTable(target.table(backlog_name))

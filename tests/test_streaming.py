@@ -174,3 +174,21 @@ def test_watermark_drops_rows_later_than_lateness(spark, tmp_path):
     usage.usage_windows(spark, _source(spark, landing, U), target, "w", ckpt, lateness="3 days")
     got = {(r.WindowStart, r.RecordCount) for r in usage.read_totals(spark, target, "w").collect()}
     assert got == {(d, 2), (d + dt.timedelta(days=1), 1)}
+
+
+def test_backlog_change_replay_is_not_applied_twice(spark, tmp_path):
+    landing, ckpt = str(tmp_path / "landing"), str(tmp_path / "ckpt")
+    os.makedirs(landing)
+    target = _target(tmp_path, "backlog_replay")
+    t0 = dt.datetime(2024, 1, 1)
+    _land(spark, landing, "a0", raw(spark, "service_tickets", *[
+        {"TicketID": i, "Status": "Open" if i % 2 else "Closed", "Priority": "High", "LastModified": t0}
+        for i in range(10)]))
+    tickets.ticket_backlog(spark, _source(spark, landing, "service_tickets"), target, "cur", "backlog",
+                           ckpt, buckets=4)
+    changes = spark.table(target.table("backlog_changes"))
+    # Re-running batch 0's logic (as after a failure) must not log it again.
+    assert tickets._logged(spark, target.table("backlog_changes"), 0)
+    assert changes.count() == 1
+    got = {(r.Priority, r.OpenTickets, r.ClosedTickets) for r in tickets.read_backlog(spark, target, "backlog").collect()}
+    assert got == {("High", 5, 5)}

@@ -33,6 +33,9 @@ class Cleanser:
     comment: str
     columns: tuple[tuple[str, str], ...]      # (output column, SQL over raw columns)
     rules: RuleSet
+    # Event-date column of a time series: stored tables are sorted by it
+    # within each write task, so date filters skip row groups.
+    sort_within: tuple[str, ...] = ()
 
     def project(self, bronze: DataFrame, as_of: dt.date | None = None) -> DataFrame:
         """Typed and derived columns plus lineage; no rows removed.
@@ -131,7 +134,7 @@ BILLING = Cleanser(
         # Payment statuses the source may use.
         _status_rule("valid_payment_status", "PaymentStatus",
                      ("Paid", "Pending", "Overdue", "Failed")),
-    )))
+    )), sort_within=("BillingDate",))
 
 USAGE = Cleanser(
     "usage_data", "usage_data_silver",
@@ -150,7 +153,7 @@ USAGE = Cleanser(
         Rule("valid_data_used", "DataUsedGB >= 0", WARN),
         Rule("valid_voice_minutes", "VoiceMinutesUsed >= 0", WARN),
         Rule("valid_texts", "TextsSent >= 0", WARN),
-    )))
+    )), sort_within=("UsageDate",))
 
 TICKETS = Cleanser(
     "service_tickets", "customer_service_tickets_silver",
@@ -169,7 +172,7 @@ TICKETS = Cleanser(
         # Ticket statuses and priorities the source may use.
         _status_rule("valid_status", "Status", ("Open", "Pending", "In Progress", "Closed")),
         _status_rule("valid_priority", "Priority", ("Low", "Medium", "High", "Critical")),
-    )))
+    )), sort_within=("OpenedDate",))
 
 DEVICES = Cleanser(
     "device_inventory", "device_inventory_silver",

@@ -78,6 +78,8 @@ def write_silver(spark: SparkSession, bronze: DataFrame, c: Cleanser, target: Ta
     """Clean one bronze table into its silver table, counting every rule on the way."""
     projected, obs = observe_rules(c.project(bronze, params.as_of), c.rules)
     silver = apply_drop_rules(projected, c.rules)
+    if c.sort_within:
+        silver = silver.sortWithinPartitions(*c.sort_within)
     # The table is first written without rule metadata; the counters fill
     # only once that write has run.
     stored = materialize_table(spark, silver, target, c.silver_table, c.comment, {"quality": "silver"})

@@ -91,3 +91,13 @@ def test_schema_conformance_statuses_and_refusal(spark):
     assert rows[("billing", "TotalAmount")] == "cast"
     with pytest.raises(SchemaMismatch):
         assert_conformant(sources)
+
+
+def test_partitioned_reader_lands_every_row(spark):
+    from cellwise.sources.descriptors import descriptor
+    from cellwise.sources.jdbc import partitioned_reader
+    rows = raw(spark, "billing", *[{"BillingID": i * 7} for i in range(50)], {"BillingID": None})
+    url, props = _derby(spark, rows, "billing")
+    read = partitioned_reader(spark, url, props, num_partitions=3, table_name=lambda d: "billing")
+    got = read(descriptor("billing"))
+    assert got.rdd.getNumPartitions() == 3 and _bag(got) == _bag(rows)

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.operators.versions import VERSION, latest_versions
-from cellwise.plans.tables import Target, ensure_namespace, materialize_table, set_table_metadata
+from cellwise.plans.tables import (
+    Target, ensure_namespace, materialize_table, set_table_metadata, table_properties,
+)
 from cellwise.session import ensure_checkpoint_dir
 
 BUCKET = "__key_bucket"
@@ -37,18 +39,41 @@ def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> Non
         spark.conf.set(key, previous)
 
 
+BUCKET_BYTES = 256 * 1024 * 1024
+MAX_BUCKETS = 4096
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """Spark's size estimate of ``df`` from file and plan statistics (no data read)."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+
+
+def bucket_count(df: DataFrame) -> int:
+    """Buckets for a new current-state table: about 256 MB of input each, 4 to 4096."""
+    return max(4, min(MAX_BUCKETS, -(-estimated_bytes(df) // BUCKET_BYTES)))
+
+
 def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: str, key: str,
-                  version: str = VERSION, buckets: int = 64,
+                  version: str = VERSION, buckets: int | None = None,
                   comment: str | None = None) -> DataFrame:
     """Merge ``batch`` versions into current-state table ``name``; returns the table.
 
-    Rows with a NULL key are ignored.  The first call creates the table.
+    Rows with a NULL key are ignored.  The first call creates the table with
+    ``buckets`` hash buckets (sized from the batch when not given) and
+    records the count; later merges use the recorded count.
     """
     ensure_namespace(spark, target)
     table = target.table(name)
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        recorded = table_properties(spark, table).get("merge_buckets")
+        buckets = int(recorded) if recorded else (buckets or 64)
+    elif buckets is None:
+        buckets = bucket_count(batch)
     incoming = with_bucket(batch.filter(F.col(key).isNotNull()), key, buckets)
-    props = {"quality": "current", "merge_key": key, "version_column": version}
-    if not spark.catalog.tableExists(table):
+    props = {"quality": "current", "merge_key": key, "version_column": version,
+             "merge_buckets": str(buckets)}
+    if not exists:
         materialize_table(spark, latest_versions(incoming, key, version),
                           target, name, comment, props, partition_by=(BUCKET,))
     else:

@@ -11,7 +11,7 @@ from cellwise.streaming.common import StreamSource, drain
 
 
 def billing_upsert(spark: SparkSession, source: StreamSource, target: Target, table: str,
-                   checkpoint: str, buckets: int = 64) -> StreamingQuery:
+                   checkpoint: str, buckets: int | None = None) -> StreamingQuery:
     """Merge each micro-batch of bill versions into ``table`` by BillingID.
 
     A stored bill is replaced only by a version with a greater

@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.operators.versions import latest_versions
 from cellwise.plans.merge import BUCKET, current_table, upsert_latest, with_bucket
-from cellwise.plans.tables import Target, ensure_namespace, materialize_table
+from cellwise.plans.tables import Target, ensure_namespace, materialize_table, table_properties
 from cellwise.streaming.common import StreamSource, drain
 
 BATCH = "BatchId"
@@ -42,11 +42,14 @@ def _contribution(rows: DataFrame, sign: int) -> DataFrame:
 
 
 def backlog_change(session: SparkSession, batch: DataFrame, target: Target, current_name: str,
-                   buckets: int) -> DataFrame:
+                   buckets: int | None) -> DataFrame:
     """Per-priority change in open and closed counts that merging ``batch`` causes."""
-    incoming = latest_versions(with_bucket(batch, "TicketID", buckets), "TicketID")
     table = target.table(current_name)
-    if session.catalog.tableExists(table):
+    exists = session.catalog.tableExists(table)
+    if exists:
+        buckets = int(table_properties(session, table).get("merge_buckets", buckets or 64))
+    incoming = latest_versions(with_bucket(batch, "TicketID", buckets or 64), "TicketID")
+    if exists:
         session.catalog.refreshTable(table)
         stored = session.table(table)
         old = (stored.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
@@ -69,7 +72,7 @@ def _logged(session: SparkSession, log: str, batch_id: int) -> bool:
 
 def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
                    current_name: str, backlog_name: str, checkpoint: str,
-                   buckets: int = 64) -> StreamingQuery:
+                   buckets: int | None = None) -> StreamingQuery:
     """Maintain the latest version of every ticket and the backlog it implies.
 
     Rows with a NULL TicketID or CustomerID are ignored.  A ticket that is

@@ -45,12 +45,24 @@ MAX_BUCKETS = 4096
 
 def estimated_bytes(df: DataFrame) -> int:
     """Spark's size estimate of ``df`` from file and plan statistics (no data read)."""
-    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) if isinstance(size, int) else int(size.toString())
+
+
+DEFAULT_BUCKETS = 64
 
 
 def bucket_count(df: DataFrame) -> int:
-    """Buckets for a new current-state table: about 256 MB of input each, 4 to 4096."""
-    return max(4, min(MAX_BUCKETS, -(-estimated_bytes(df) // BUCKET_BYTES)))
+    """Buckets for a new current-state table: about 256 MB of input each, 4 to 4096.
+
+    An input whose size Spark cannot estimate (it then reports
+    ``spark.sql.defaultSizeInBytes``) gets ``DEFAULT_BUCKETS``.
+    """
+    size = estimated_bytes(df)
+    unknown = int(df.sparkSession.conf.get("spark.sql.defaultSizeInBytes", str(2**63 - 1)))
+    if size >= unknown:
+        return DEFAULT_BUCKETS
+    return max(4, min(MAX_BUCKETS, -(-size // BUCKET_BYTES)))
 
 
 def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: str, key: str,
@@ -67,7 +79,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
     exists = spark.catalog.tableExists(table)
     if exists:
         recorded = table_properties(spark, table).get("merge_buckets")
-        buckets = int(recorded) if recorded else (buckets or 64)
+        buckets = int(recorded) if recorded else (buckets or DEFAULT_BUCKETS)
     elif buckets is None:
         buckets = bucket_count(batch)
     incoming = with_bucket(batch.filter(F.col(key).isNotNull()), key, buckets)

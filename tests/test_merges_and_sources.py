@@ -101,3 +101,15 @@ def test_partitioned_reader_lands_every_row(spark):
     read = partitioned_reader(spark, url, props, num_partitions=3, table_name=lambda d: "billing")
     got = read(descriptor("billing"))
     assert got.rdd.getNumPartitions() == 3 and _bag(got) == _bag(rows)
+
+
+def test_new_current_table_sizes_its_buckets(spark, tmp_path):
+    from cellwise.plans.tables import table_properties
+    target = Target(f"m_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    small = str(tmp_path / "small")
+    raw(spark, "billing", {"BillingID": 1}, {"BillingID": 2}).write.parquet(small)
+    rows = spark.read.parquet(small)
+    upsert_latest(spark, rows, target, "bills", "BillingID")
+    assert table_properties(spark, target.table("bills"))["merge_buckets"] == "4"
+    upsert_latest(spark, rows, target, "bills", "BillingID", buckets=99)
+    assert table_properties(spark, target.table("bills"))["merge_buckets"] == "4"

@@ -189,3 +189,20 @@ def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str
     ensure_checkpoint_dir(spark)
     out = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
     _overwrite_partitions(spark, out.checkpoint(eager=True), table)
+
+
+def replace_partition(spark: SparkSession, rows: DataFrame, target: Target, name: str,
+                      partition_col: str) -> None:
+    """Write ``rows`` as the partitions of ``partition_col`` they hold, replacing them.
+
+    Used for per-batch output: writing a batch's rows again (after a replay)
+    replaces its partition instead of adding a second copy.
+    """
+    ensure_namespace(spark, target)
+    table = target.table(name)
+    if not spark.catalog.tableExists(table):
+        materialize_table(spark, rows, target, name, None, {"quality": "streaming"},
+                          partition_by=(partition_col,))
+        return
+    spark.catalog.refreshTable(table)
+    _overwrite_partitions(spark, rows.select(*spark.table(table).columns), table)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.lineage import stamp_lineage
 from cellwise.operators.cleansers import USAGE
-from cellwise.plans.merge import LAST_BATCH, PART, merge_sums, replace_rows
+from cellwise.plans.merge import LAST_BATCH, PART, merge_sums, replace_partition, replace_rows
 from cellwise.plans.tables import Target, ensure_namespace
 from cellwise.streaming.common import StreamSource, drain
 
@@ -93,26 +93,46 @@ def read_totals(spark: SparkSession, target: Target, table: str) -> DataFrame:
     return spark.table(target.table(table)).drop(LAST_BATCH, PART)
 
 
+EMITTED_IN = "EmittedInBatch"
+
+
 def usage_dedup(spark: SparkSession, source: StreamSource, target: Target, table: str,
                 checkpoint: str) -> StreamingQuery:
     """Emit each distinct arriving row once (all columns, NULL equal to NULL).
 
-    The rows already emitted are kept in the streaming state store, keyed
-    by the whole row, so a repeat is dropped however late it arrives; the
-    file sink and the checkpointed state make restarts exact.  The state
-    holds one entry per distinct row: use the RocksDB state store provider
-    for large streams.
+    The stream is aggregated per whole row, keeping the first and last
+    micro-batch time the row was seen; a row whose first and last times are
+    both the current batch is new and is emitted.  The aggregation combines
+    copies within each task before the shuffle, so a group of re-sent copies
+    holding a large share of the rows does not load one task, and the
+    streaming state holds one small entry per distinct row.  Emitted rows go
+    to the partition of their batch id, which a replayed batch rewrites with
+    the same rows.
     """
     ensure_namespace(spark, target)
-    rows = source.read(spark).dropDuplicates()
-    return drain(rows.writeStream.format("parquet")
-                 .option("path", target.path(table))
+    columns = source.schema.fieldNames()
+    seen = (source.read(spark).withColumn("__seen", F.current_timestamp())
+            .groupBy(*columns)
+            .agg(F.min("__seen").alias("__first"), F.max("__seen").alias("__last")))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        new = (batch.filter(F.col("__first") == F.col("__last")).select(*columns)
+               .withColumn(EMITTED_IN, F.lit(batch_id).cast("long")))
+        replace_partition(batch.sparkSession, new, target, table, EMITTED_IN)
+
+    return drain(seen.writeStream.outputMode("update")
+                 .foreachBatch(apply)
                  .option("checkpointLocation", checkpoint)
-                 .outputMode("append")
                  .trigger(availableNow=True)
                  .start())
 
 
+def read_distinct(spark: SparkSession, target: Target, table: str) -> DataFrame:
+    """The emitted distinct rows, without the batch column."""
+    spark.catalog.refreshTable(target.table(table))
+    return spark.table(target.table(table)).drop(EMITTED_IN)
+
+
 def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, table: str,
                    alert_log: str, checkpoint: str, threshold: str = "50.00") -> StreamingQuery:
     """Track roaming charges per customer-day and log the first crossing of ``threshold``.

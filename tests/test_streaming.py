@@ -91,7 +91,7 @@ def test_dedup_stream_emits_each_distinct_row_once(spark, tmp_path):
     _land(spark, landing, "a1", batches[1])
     _land(spark, landing, "a2", batches[2])
     usage.usage_dedup(spark, _source(spark, landing, U), target, "distinct_rows", ckpt)
-    got = spark.read.parquet(target.path("distinct_rows"))
+    got = usage.read_distinct(spark, target, "distinct_rows")
     want = exact_dedup(batches[0].unionByName(batches[1]).unionByName(batches[2]))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, want.collect()))
 
@@ -192,3 +192,12 @@ def test_backlog_change_replay_is_not_applied_twice(spark, tmp_path):
     assert changes.count() == 1
     got = {(r.Priority, r.OpenTickets, r.ClosedTickets) for r in tickets.read_backlog(spark, target, "backlog").collect()}
     assert got == {("High", 5, 5)}
+
+
+def test_dedup_batch_output_is_replaced_on_replay(spark, tmp_path):
+    from cellwise.plans.merge import replace_partition
+    target = _target(tmp_path, "dedup_replay")
+    rows = raw(spark, U, {"UsageID": 1}, {"UsageID": 2}).withColumn(usage.EMITTED_IN, F.lit(7).cast("long"))
+    for _ in range(2):
+        replace_partition(spark, rows, target, "emitted", usage.EMITTED_IN)
+    assert usage.read_distinct(spark, target, "emitted").count() == 2

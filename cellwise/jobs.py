@@ -31,7 +31,7 @@ from cellwise.operators import marts, profiling, reports, rollups, versions
 from cellwise.operators.cleansers import CLEANSERS, Cleanser, cleanser
 from cellwise.operators.quality import expectation_counts, rejected_rows as rejected
 from cellwise.plans import refresh
-from cellwise.plans.merge import upsert_latest
+from cellwise.plans.merge import merge_history, upsert_latest
 from cellwise.plans.tables import Target, materialize_table
 from cellwise.session import shared_scratch
 from cellwise.settings import RunParams
@@ -385,11 +385,10 @@ def tickets_current(spark, source_dir):
 
 @_in_utc
 def customer_history(spark, source_dir):
-    """Customer versions as validity intervals, stored as a history table."""
-    history = versions.change_history(read_source(spark, source_dir, "customers"), "CustomerID")
-    return materialize_table(spark, history, target_for(spark, source_dir), "customers_history",
-                             "Customer change history with validity intervals",
-                             {"quality": "history"})
+    """Customer versions as validity intervals, merged into a history table."""
+    return merge_history(spark, read_source(spark, source_dir, "customers"),
+                         target_for(spark, source_dir), "customers_history", "CustomerID",
+                         comment="Customer change history with validity intervals")
 
 
 @_in_utc

@@ -61,6 +61,8 @@ def change_history(df: DataFrame, key: str, version: str = VERSION) -> DataFrame
     """
     versions = distinct_versions(df, key, version)
     w = Window.partitionBy(key).orderBy(F.col(version))
+    if "ValidFrom" in versions.columns:
+        versions = versions.drop("ValidFrom", "ValidTo", "IsCurrent")
     return (versions
             .withColumn("ValidFrom", F.col(version))
             .withColumn("ValidTo", F.lead(F.col(version)).over(w))

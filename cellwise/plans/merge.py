@@ -206,3 +206,46 @@ def replace_partition(spark: SparkSession, rows: DataFrame, target: Target, name
         return
     spark.catalog.refreshTable(table)
     _overwrite_partitions(spark, rows.select(*spark.table(table).columns), table)
+
+
+HISTORY_COLUMNS = ("ValidFrom", "ValidTo", "IsCurrent")
+
+
+def merge_history(spark: SparkSession, batch: DataFrame, target: Target, name: str, key: str,
+                  version: str = VERSION, buckets: int | None = None,
+                  comment: str | None = None) -> DataFrame:
+    """Merge versions into a validity-interval history table; returns the table.
+
+    The table is partitioned by a hash bucket of the key.  For the buckets
+    a batch touches, the stored versions and the batch's versions are
+    reduced to one row per (key, version) and their intervals recomputed,
+    so a late version closes the interval before it and reruns add nothing.
+    """
+    from cellwise.operators.versions import change_history
+
+    ensure_namespace(spark, target)
+    table = target.table(name)
+    exists = spark.catalog.tableExists(table)
+    if exists:
+        recorded = table_properties(spark, table).get("merge_buckets")
+        buckets = int(recorded) if recorded else (buckets or DEFAULT_BUCKETS)
+    elif buckets is None:
+        buckets = bucket_count(batch)
+    incoming = with_bucket(batch.filter(F.col(key).isNotNull()), key, buckets)
+    props = {"quality": "history", "merge_key": key, "version_column": version,
+             "merge_buckets": str(buckets)}
+    if not exists:
+        materialize_table(spark, change_history(incoming, key, version), target, name, comment,
+                          props, partition_by=(BUCKET,))
+    else:
+        spark.catalog.refreshTable(table)
+        stored = spark.table(table)
+        versions = (stored.join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
+                    .drop(*HISTORY_COLUMNS)
+                    .unionByName(incoming.select(*[c for c in stored.columns if c not in HISTORY_COLUMNS])))
+        rebuilt = change_history(versions, key, version).select(*stored.columns)
+        ensure_checkpoint_dir(spark)
+        _overwrite_partitions(spark, rebuilt.checkpoint(eager=True), table)
+        set_table_metadata(spark, table, comment, props)
+    spark.catalog.refreshTable(table)
+    return spark.table(table).drop(BUCKET)

@@ -113,3 +113,17 @@ def test_new_current_table_sizes_its_buckets(spark, tmp_path):
     assert table_properties(spark, target.table("bills"))["merge_buckets"] == "4"
     upsert_latest(spark, rows, target, "bills", "BillingID", buckets=99)
     assert table_properties(spark, target.table("bills"))["merge_buckets"] == "4"
+
+
+def test_history_merged_in_batches_equals_one_pass(spark, tmp_path):
+    from cellwise.plans.merge import merge_history
+    target = Target(f"h_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    early = raw(spark, "customers", {"CustomerID": 1, "LastModified": T0}, {"CustomerID": 2, "LastModified": T1},
+                {"CustomerID": None, "LastModified": T0})
+    late = raw(spark, "customers", {"CustomerID": 1, "City": "B", "LastModified": T2},
+               {"CustomerID": 1, "LastModified": T1}, {"CustomerID": 2, "LastModified": T1})
+    merge_history(spark, early, target, "hist", "CustomerID", buckets=4)
+    merge_history(spark, late, target, "hist", "CustomerID", buckets=4)
+    got = merge_history(spark, late, target, "hist", "CustomerID", buckets=4)
+    want = change_history(early.unionByName(late), "CustomerID")
+    assert _bag(got) == _bag(want.select(got.columns))

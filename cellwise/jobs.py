@@ -17,7 +17,6 @@ session time zone to UTC before it builds its plan.
 
 from __future__ import annotations
 
-import datetime as dt
 import functools
 import hashlib
 import os
@@ -28,7 +27,7 @@ from pyspark.sql import types as T
 
 from cellwise.functions.lineage import stamp_lineage
 from cellwise.operators import marts, profiling, reports, rollups, versions
-from cellwise.operators.cleansers import CLEANSERS, Cleanser, cleanser
+from cellwise.operators.cleansers import CLEANSERS, cleanser
 from cellwise.operators.quality import expectation_counts, rejected_rows as rejected
 from cellwise.plans import refresh
 from cellwise.plans.merge import merge_history, upsert_latest

@@ -595,3 +595,9 @@ def plan_overage_summary(spark, source_dir):
     return reports.plan_overage_summary(silver(spark, source_dir, "usage_data"),
                                         _current(spark, source_dir, "subscriptions"),
                                         silver(spark, source_dir, "plans"))
+
+
+@_in_utc
+def ticket_reopen_rate(spark, source_dir):
+    """Tickets closed in one version and open again in a later one, per issue type."""
+    return reports.ticket_reopen_rate(read_source(spark, source_dir, "service_tickets"))

@@ -232,3 +232,30 @@ def plan_overage_summary(usage: DataFrame, lines: DataFrame, plans: DataFrame) -
                  F.sum(F.when(over, F.col("gb") - F.col("DataAllowanceGB"))).alias("excess"))
             .select("PlanID", "PlanName", "UsageMonth", "Customers", "OverAllowanceCustomers",
                     F.col("excess").cast("decimal(20,2)").alias("ExcessDataGB")))
+
+
+def ticket_reopen_rate(tickets: DataFrame) -> DataFrame:
+    """Tickets reopened after being closed, per issue type of their latest version.
+
+    ``tickets`` holds every version of every ticket (rows equal in TicketID
+    and LastModified are copies).  A reopen is a version whose Status is not
+    exactly 'Closed' directly after a version that is.  Per issue type:
+    Tickets, ReopenedTickets (at least one reopen), Reopens (all reopen
+    events) and ReopenRate = round(ReopenedTickets * 100.0 / Tickets, 2).
+    """
+    from cellwise.operators.versions import distinct_versions
+
+    versions = distinct_versions(tickets.select("TicketID", "LastModified", "Status", "IssueType"),
+                                 "TicketID")
+    w = Window.partitionBy("TicketID").orderBy("LastModified")
+    closed = F.coalesce(F.col("Status") == "Closed", F.lit(False))
+    was_closed = F.coalesce(F.lag(closed).over(w), F.lit(False))
+    per_ticket = (versions.withColumn("reopen", (was_closed & ~closed).cast("int"))
+                  .groupBy("TicketID")
+                  .agg(F.sum("reopen").alias("reopens"),
+                       F.max(F.struct("LastModified", "IssueType")).alias("latest")))
+    return (per_ticket.groupBy(F.col("latest.IssueType").alias("IssueType"))
+            .agg(F.count(F.lit(1)).alias("Tickets"),
+                 F.count_if(F.col("reopens") > 0).alias("ReopenedTickets"),
+                 F.sum("reopens").cast("bigint").alias("Reopens"))
+            .withColumn("ReopenRate", F.expr("ROUND(ReopenedTickets * 100.0 / NULLIF(Tickets, 0), 2)")))

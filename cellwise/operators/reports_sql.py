@@ -3,7 +3,7 @@
 from cellwise.operators.cleansers_sql import (
     AS_OF, BILLING_COLUMNS, BILLING_KEEP, SILVER_CTES, TICKET_COLUMNS, TICKET_KEEP,
 )
-from cellwise.operators.sql_helpers import half_up_ratio
+from cellwise.operators.sql_helpers import half_up_ratio, pct_of_counts
 
 
 def _latest(table: str, key: str) -> str:
@@ -112,3 +112,23 @@ SELECT p.PlanID, p.PlanName, m.UsageMonth, count(*) AS Customers,
 FROM monthly m JOIN plans_s p ON m.PlanID = p.PlanID
 GROUP BY p.PlanID, p.PlanName, m.UsageMonth
 """
+
+TICKET_REOPEN_RATE_SQL = f"""
+WITH v AS (
+  SELECT TicketID, LastModified, Status, IssueType FROM (
+    SELECT *, row_number() OVER (PARTITION BY TicketID, LastModified) AS rn
+    FROM service_tickets WHERE TicketID IS NOT NULL) d WHERE rn = 1),
+f AS (
+  SELECT TicketID, LastModified, IssueType,
+         CASE WHEN coalesce(lag(coalesce(Status = 'Closed', FALSE)) OVER (PARTITION BY TicketID ORDER BY LastModified), FALSE)
+              AND NOT coalesce(Status = 'Closed', FALSE) THEN 1 ELSE 0 END AS reopen
+  FROM v),
+t AS (
+  SELECT TicketID, sum(reopen) OVER (PARTITION BY TicketID) AS reopens, IssueType,
+         row_number() OVER (PARTITION BY TicketID ORDER BY LastModified DESC) AS latest
+  FROM f)
+SELECT IssueType, count(*) AS Tickets, count(*) FILTER (WHERE reopens > 0) AS ReopenedTickets,
+       CAST(sum(reopens) AS BIGINT) AS Reopens,
+       {pct_of_counts("count(*) FILTER (WHERE reopens > 0)", "count(*)")} AS ReopenRate
+FROM t WHERE latest = 1 GROUP BY IssueType
+"""

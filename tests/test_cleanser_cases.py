@@ -91,3 +91,20 @@ def test_repeated_rows_and_keys_are_all_kept(spark):
     row = {"CustomerID": 7}
     df = raw(spark, "customers", row, row, {"CustomerID": 7, "City": "C1"})
     assert CUSTOMERS.clean(df, AS_OF).count() == 3
+
+
+def test_reopened_tickets(spark):
+    from cellwise.operators.reports import ticket_reopen_rate
+    t = [dt.datetime(2024, 1, d) for d in range(1, 6)]
+    df = raw(spark, "service_tickets",
+             {"TicketID": 1, "Status": "Closed", "LastModified": t[0], "IssueType": "A"},
+             {"TicketID": 1, "Status": "Open", "LastModified": t[1], "IssueType": "A"},
+             {"TicketID": 1, "Status": "Closed", "LastModified": t[2], "IssueType": "B"},
+             {"TicketID": 1, "Status": None, "LastModified": t[3], "IssueType": "B"},
+             {"TicketID": 2, "Status": "Open", "LastModified": t[0], "IssueType": "B"},
+             {"TicketID": 2, "Status": "Closed", "LastModified": t[1], "IssueType": "B"},
+             {"TicketID": 2, "Status": "Closed", "LastModified": t[1], "IssueType": "B"},
+             {"TicketID": None, "Status": "Open", "LastModified": t[4]})
+    got = {r.IssueType: (r.Tickets, r.ReopenedTickets, r.Reopens, r.ReopenRate)
+           for r in ticket_reopen_rate(df).collect()}
+    assert got == {"B": (2, 1, 2, Decimal("50.00"))}

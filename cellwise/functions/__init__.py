@@ -1,11 +1,6 @@
 """Column expressions shared by the operators."""
 
-from cellwise.functions.expressions import (
-    days_to, flag, int_flag, ladder, pct, sql_date, sql_timestamp, zero_safe_ratio,
-)
+from cellwise.functions.expressions import sql_date, sql_timestamp
 from cellwise.functions.lineage import LINEAGE_COLUMNS, stamp_lineage
 
-__all__ = [
-    "LINEAGE_COLUMNS", "stamp_lineage", "days_to", "flag", "int_flag", "ladder", "pct",
-    "sql_date", "sql_timestamp", "zero_safe_ratio",
-]
+__all__ = ["LINEAGE_COLUMNS", "stamp_lineage", "sql_date", "sql_timestamp"]

@@ -1,17 +1,14 @@
-"""Small expression builders used by the marts.
+"""Literal helpers for expressions written as Spark SQL text.
 
-Numeric expressions are written as Spark SQL text wherever decimal typing
-matters: a literal such as ``100.0`` is a decimal in SQL but a double in
-Python, and the marts' rounding (half up on exact decimals) depends on it.
+Numeric expressions in the marts are written as SQL text wherever decimal
+typing matters: a literal such as ``100.0`` is a decimal in SQL but a double
+in Python, and the marts' rounding (half up on exact decimals) depends on it.
+Parameters enter that text through these literals.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 
 def sql_date(day: dt.date) -> str:
@@ -22,36 +19,3 @@ def sql_date(day: dt.date) -> str:
 def sql_timestamp(ts: dt.datetime) -> str:
     """A timestamp literal for SQL text (read in the session time zone)."""
     return f"TIMESTAMP'{ts.strftime('%Y-%m-%d %H:%M:%S.%f')}'"
-
-
-def days_to(as_of: dt.date, column: str) -> Column:
-    """Whole days from ``column`` (a date) to ``as_of``."""
-    return F.datediff(F.lit(as_of), F.col(column))
-
-
-def flag(predicate: Column) -> Column:
-    """A never-NULL boolean: TRUE only where ``predicate`` is TRUE."""
-    return F.when(predicate, F.lit(True)).otherwise(F.lit(False))
-
-
-def int_flag(predicate: Column) -> Column:
-    """A never-NULL 0/1 integer: 1 only where ``predicate`` is TRUE."""
-    return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
-
-
-def ladder(steps: Sequence[tuple[Column, str]], default: str) -> Column:
-    """First-match-wins labelling: the label of the first TRUE condition."""
-    expr = None
-    for condition, label in steps:
-        expr = F.when(condition, label) if expr is None else expr.when(condition, label)
-    return expr.otherwise(default) if expr is not None else F.lit(default)
-
-
-def pct(numerator: str, denominator: str, places: int = 2) -> Column:
-    """``round(numerator * 100.0 / nullif(denominator, 0), places)`` in decimals."""
-    return F.expr(f"ROUND(({numerator}) * 100.0 / NULLIF({denominator}, 0), {places})")
-
-
-def zero_safe_ratio(numerator: str, denominator: str, places: int) -> Column:
-    """``round(numerator / nullif(denominator, 0), places)``."""
-    return F.expr(f"ROUND(({numerator}) / NULLIF({denominator}, 0), {places})")

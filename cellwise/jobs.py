@@ -591,7 +591,7 @@ def payment_method_mix_by_month(spark, source_dir):
 
 @_in_utc
 def plan_overage_summary(spark, source_dir):
-    """Customers over their plan's monthly data allowance, per plan and month."""
+    """Customers over their plan's monthly data and voice allowances, per plan and month."""
     return reports.plan_overage_summary(silver(spark, source_dir, "usage_data"),
                                         _current(spark, source_dir, "subscriptions"),
                                         silver(spark, source_dir, "plans"))

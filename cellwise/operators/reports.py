@@ -210,28 +210,35 @@ def payment_method_mix_by_month(bills: DataFrame) -> DataFrame:
 
 
 def plan_overage_summary(usage: DataFrame, lines: DataFrame, plans: DataFrame) -> DataFrame:
-    """Customers over their plan's monthly data allowance, per plan and usage month.
+    """Customers over their plan's monthly data and voice allowances, per plan and usage month.
 
     Usage is summed per line and month first, mapped to plans through the
     current lines, and compared per customer, plan and month with the
-    plan's data allowance (limited plans with a known allowance only).
-    ``ExcessDataGB`` sums the gigabytes above the allowance.
+    plan's allowances (limited plans with a known allowance only).
+    ``ExcessDataGB`` and ``ExcessVoiceMinutes`` sum the use above them.
     """
     per_line = (usage.groupBy("SubscriptionID", "CustomerID",
                               F.trunc("UsageDate", "month").alias("UsageMonth"))
-                .agg(F.sum("DataUsedGB").alias("gb")))
+                .agg(F.sum("DataUsedGB").alias("gb"), F.sum("VoiceMinutesUsed").alias("minutes")))
     mapped = per_line.join(lines.filter(F.col("PlanID").isNotNull()).select("SubscriptionID", "PlanID"),
                            "SubscriptionID")
-    per_customer = mapped.groupBy("PlanID", "CustomerID", "UsageMonth").agg(F.sum("gb").alias("gb"))
-    limited = F.coalesce(F.col("IsUnlimited") == F.lit(False), F.lit(False)) & F.col("DataAllowanceGB").isNotNull()
-    over = limited & (F.col("gb") > F.col("DataAllowanceGB"))
-    return (per_customer.join(plans.select("PlanID", "PlanName", "DataAllowanceGB", "IsUnlimited"), "PlanID")
+    per_customer = mapped.groupBy("PlanID", "CustomerID", "UsageMonth").agg(
+        F.sum("gb").alias("gb"), F.sum("minutes").alias("minutes"))
+    limited = F.coalesce(F.col("IsUnlimited") == F.lit(False), F.lit(False))
+    over_data = limited & F.col("DataAllowanceGB").isNotNull() & (F.col("gb") > F.col("DataAllowanceGB"))
+    over_voice = limited & F.col("VoiceMinutes").isNotNull() & (F.col("minutes") > F.col("VoiceMinutes"))
+    return (per_customer.join(plans.select("PlanID", "PlanName", "DataAllowanceGB", "VoiceMinutes",
+                                           "IsUnlimited"), "PlanID")
             .groupBy("PlanID", "PlanName", "UsageMonth")
             .agg(F.count(F.lit(1)).alias("Customers"),
-                 F.count_if(over).alias("OverAllowanceCustomers"),
-                 F.sum(F.when(over, F.col("gb") - F.col("DataAllowanceGB"))).alias("excess"))
+                 F.count_if(over_data).alias("OverAllowanceCustomers"),
+                 F.sum(F.when(over_data, F.col("gb") - F.col("DataAllowanceGB"))).alias("excess"),
+                 F.count_if(over_voice).alias("OverVoiceAllowanceCustomers"),
+                 F.sum(F.when(over_voice, F.col("minutes") - F.col("VoiceMinutes"))).alias("excess_voice"))
             .select("PlanID", "PlanName", "UsageMonth", "Customers", "OverAllowanceCustomers",
-                    F.col("excess").cast("decimal(20,2)").alias("ExcessDataGB")))
+                    F.col("excess").cast("decimal(20,2)").alias("ExcessDataGB"),
+                    "OverVoiceAllowanceCustomers",
+                    F.col("excess_voice").cast("decimal(20,2)").alias("ExcessVoiceMinutes")))
 
 
 def ticket_reopen_rate(tickets: DataFrame) -> DataFrame:

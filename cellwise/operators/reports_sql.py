@@ -98,17 +98,22 @@ FROM (SELECT CAST(date_trunc('month', BillingDate) AS DATE) AS BillingMonth, Pay
       FROM bills_cur GROUP BY 1, 2) m
 """
 
-PLAN_OVERAGE_SUMMARY_SQL = WITH_ALL + """
+_LIMITED = "coalesce(p.IsUnlimited = FALSE, FALSE)"
+_OVER_DATA = f"{_LIMITED} AND p.DataAllowanceGB IS NOT NULL AND m.gb > p.DataAllowanceGB"
+_OVER_VOICE = f"{_LIMITED} AND p.VoiceMinutes IS NOT NULL AND m.minutes > p.VoiceMinutes"
+
+PLAN_OVERAGE_SUMMARY_SQL = WITH_ALL + f"""
 , monthly AS (
   SELECT l.PlanID, u.CustomerID, CAST(date_trunc('month', u.UsageDate) AS DATE) AS UsageMonth,
-         sum(u.DataUsedGB) AS gb
+         sum(u.DataUsedGB) AS gb, sum(u.VoiceMinutesUsed) AS minutes
   FROM usage_s u JOIN lines_cur l ON u.SubscriptionID = l.SubscriptionID
   WHERE l.PlanID IS NOT NULL GROUP BY 1, 2, 3)
 SELECT p.PlanID, p.PlanName, m.UsageMonth, count(*) AS Customers,
-       count(*) FILTER (WHERE coalesce(p.IsUnlimited = FALSE, FALSE) AND p.DataAllowanceGB IS NOT NULL
-                        AND m.gb > p.DataAllowanceGB) AS OverAllowanceCustomers,
-       CAST(sum(m.gb - p.DataAllowanceGB) FILTER (WHERE coalesce(p.IsUnlimited = FALSE, FALSE)
-            AND p.DataAllowanceGB IS NOT NULL AND m.gb > p.DataAllowanceGB) AS DECIMAL(20,2)) AS ExcessDataGB
+       count(*) FILTER (WHERE {_OVER_DATA}) AS OverAllowanceCustomers,
+       CAST(sum(m.gb - p.DataAllowanceGB) FILTER (WHERE {_OVER_DATA}) AS DECIMAL(20,2)) AS ExcessDataGB,
+       count(*) FILTER (WHERE {_OVER_VOICE}) AS OverVoiceAllowanceCustomers,
+       CAST(sum(m.minutes - p.VoiceMinutes) FILTER (WHERE {_OVER_VOICE}) AS DECIMAL(20,2))
+         AS ExcessVoiceMinutes
 FROM monthly m JOIN plans_s p ON m.PlanID = p.PlanID
 GROUP BY p.PlanID, p.PlanName, m.UsageMonth
 """

@@ -601,3 +601,9 @@ def plan_overage_summary(spark, source_dir):
 def ticket_reopen_rate(spark, source_dir):
     """Tickets closed in one version and open again in a later one, per issue type."""
     return reports.ticket_reopen_rate(read_source(spark, source_dir, "service_tickets"))
+
+
+@_in_utc
+def line_status_transitions(spark, source_dir):
+    """Subscription lines moving between statuses, per month."""
+    return reports.line_status_transitions(read_source(spark, source_dir, "subscriptions"))

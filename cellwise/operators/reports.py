@@ -266,3 +266,24 @@ def ticket_reopen_rate(tickets: DataFrame) -> DataFrame:
                  F.count_if(F.col("reopens") > 0).alias("ReopenedTickets"),
                  F.sum("reopens").cast("bigint").alias("Reopens"))
             .withColumn("ReopenRate", F.expr("ROUND(ReopenedTickets * 100.0 / NULLIF(Tickets, 0), 2)")))
+
+
+def line_status_transitions(subscriptions: DataFrame) -> DataFrame:
+    """Lines changing status, per month of the change and (from, to) status pair.
+
+    ``subscriptions`` holds every version of every line (rows equal in
+    SubscriptionID and LastModified are copies).  A transition is a version
+    whose Status differs from the previous version's (NULL compared as a
+    value); its month is the month of the new version's LastModified.
+    """
+    from cellwise.operators.versions import distinct_versions
+
+    versions = distinct_versions(subscriptions.select("SubscriptionID", "LastModified", "Status"),
+                                 "SubscriptionID")
+    w = Window.partitionBy("SubscriptionID").orderBy("LastModified")
+    changes = (versions.withColumn("FromStatus", F.lag("Status").over(w))
+               .withColumn("n", F.row_number().over(w))
+               .filter((F.col("n") > 1) & ~F.col("FromStatus").eqNullSafe(F.col("Status"))))
+    return (changes.groupBy(F.trunc(F.to_date("LastModified"), "month").alias("ChangeMonth"),
+                            "FromStatus", F.col("Status").alias("ToStatus"))
+            .agg(F.count(F.lit(1)).alias("Lines")))

@@ -137,3 +137,19 @@ SELECT IssueType, count(*) AS Tickets, count(*) FILTER (WHERE reopens > 0) AS Re
        {pct_of_counts("count(*) FILTER (WHERE reopens > 0)", "count(*)")} AS ReopenRate
 FROM t WHERE latest = 1 GROUP BY IssueType
 """
+
+LINE_STATUS_TRANSITIONS_SQL = """
+WITH v AS (
+  SELECT SubscriptionID, timezone('UTC', LastModified) AS LastModified, Status FROM (
+    SELECT *, row_number() OVER (PARTITION BY SubscriptionID, LastModified) AS rn
+    FROM subscriptions WHERE SubscriptionID IS NOT NULL) d WHERE rn = 1),
+c AS (
+  SELECT LastModified, Status,
+         lag(Status) OVER (PARTITION BY SubscriptionID ORDER BY LastModified) AS FromStatus,
+         row_number() OVER (PARTITION BY SubscriptionID ORDER BY LastModified) AS n
+  FROM v)
+SELECT CAST(date_trunc('month', LastModified) AS DATE) AS ChangeMonth, FromStatus, Status AS ToStatus,
+       count(*) AS Lines
+FROM c WHERE n > 1 AND FromStatus IS DISTINCT FROM Status
+GROUP BY 1, 2, 3
+"""

@@ -108,3 +108,18 @@ def test_reopened_tickets(spark):
     got = {r.IssueType: (r.Tickets, r.ReopenedTickets, r.Reopens, r.ReopenRate)
            for r in ticket_reopen_rate(df).collect()}
     assert got == {"B": (2, 1, 2, Decimal("50.00"))}
+
+
+def test_line_status_transitions(spark):
+    from cellwise.operators.reports import line_status_transitions
+    t = [dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5), dt.datetime(2024, 2, 9), dt.datetime(2024, 3, 1)]
+    df = raw(spark, "subscriptions",
+             {"SubscriptionID": 1, "Status": "Active", "LastModified": t[0]},
+             {"SubscriptionID": 1, "Status": "Suspended", "LastModified": t[1]},
+             {"SubscriptionID": 1, "Status": "Suspended", "LastModified": t[2]},
+             {"SubscriptionID": 1, "Status": None, "LastModified": t[3]},
+             {"SubscriptionID": 2, "Status": "Active", "LastModified": t[0]},
+             {"SubscriptionID": 2, "Status": "Active", "LastModified": t[0]},
+             {"SubscriptionID": 2, "Status": "Suspended", "LastModified": t[2]})
+    got = {(r.ChangeMonth, r.FromStatus, r.ToStatus): r.Lines for r in line_status_transitions(df).collect()}
+    assert got == {(dt.date(2024, 2, 1), "Active", "Suspended"): 2, (dt.date(2024, 3, 1), "Suspended", None): 1}

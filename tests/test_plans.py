@@ -15,7 +15,7 @@ LAZY_JOBS = [
     "expectation_metrics", "lineage_stamp", "approx_active_customers_by_city",
     "approx_resolution_quantiles", "approx_heavy_usage_customers",
     "customer_churn_rollup", "payment_method_mix_by_month", "plan_overage_summary",
-    "ticket_reopen_rate",
+    "ticket_reopen_rate", "line_status_transitions",
 ]
 MARTS = ["customer_360", "churn_risk_analysis", "revenue_analytics", "usage_analytics",
          "network_coverage_analysis", "device_lifecycle_management", "support_metrics"]

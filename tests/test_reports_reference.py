@@ -27,6 +27,7 @@ CASES = [
     ("payment_method_mix_by_month", reports_sql.PAYMENT_METHOD_MIX_BY_MONTH_SQL),
     ("plan_overage_summary", reports_sql.PLAN_OVERAGE_SUMMARY_SQL),
     ("ticket_reopen_rate", reports_sql.TICKET_REOPEN_RATE_SQL),
+    ("line_status_transitions", reports_sql.LINE_STATUS_TRANSITIONS_SQL),
 ]
 
 STORED = [

@@ -127,3 +127,13 @@ def test_history_merged_in_batches_equals_one_pass(spark, tmp_path):
     got = merge_history(spark, late, target, "hist", "CustomerID", buckets=4)
     want = change_history(early.unionByName(late), "CustomerID")
     assert _bag(got) == _bag(want.select(got.columns))
+
+
+def test_connection_helpers():
+    from cellwise.sources.jdbc import sqlserver_url, token_properties
+    url = sqlserver_url("warehouse.example.com", "ops")
+    assert url.startswith("jdbc:sqlserver://warehouse.example.com:1433;database=ops;")
+    assert "encrypt=true" in url and "trustServerCertificate=false" in url
+    # The token is made up for the test.
+    props = token_properties("test-token")
+    assert props["accessToken"] == "test-token" and props["encrypt"] == "true"

@@ -70,3 +70,16 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path under the shared scratch folder for one run's staging."""
     return "/".join([shared_scratch(spark), *parts, uuid.uuid4().hex])
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
+                           minimum: int = 200, maximum: int = 100_000) -> int:
+    """A ``spark.sql.shuffle.partitions`` value for a run reading ``input_bytes``.
+
+    About ``partition_bytes`` of input per shuffle partition keeps each
+    task's sort and hash buffers within executor memory; adaptive
+    execution coalesces partitions that turn out small after filters and
+    partial aggregation, so erring high is cheap.
+    """
+    wanted = -(-int(input_bytes) // partition_bytes)
+    return max(minimum, min(maximum, wanted))

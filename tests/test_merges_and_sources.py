@@ -137,3 +137,10 @@ def test_connection_helpers():
     # The token is made up for the test.
     props = token_properties("test-token")
     assert props["accessToken"] == "test-token" and props["encrypt"] == "true"
+
+
+def test_shuffle_partition_sizing():
+    from cellwise.session import shuffle_partitions_for
+    assert shuffle_partitions_for(10 * 1024**2) == 200
+    assert shuffle_partitions_for(1024**4) == 4096
+    assert shuffle_partitions_for(100 * 1024**5) == 100_000

@@ -1,8 +1,8 @@
 """Text probability by logistic mixing of hashed-context bit predictors.
 
-Every byte is predicted bit by bit. Six predictors look up how often the bit was
-0 or 1 after the last 0 to 5 bytes, in tables addressed by a hash of the context.
-Their log-odds are added with weights; which set of weights applies depends on
+Every byte is predicted bit by bit. Seven predictors look up how often the bit was
+0 or 1 after the last 0 to 5 bytes, and after the beginning of the present word,
+in tables addressed by a hash of the context. Their log-odds are added with weights; which set of weights applies depends on
 the longest context seen before and on the bit's place in the byte. While a
 text is read, the sum is refined: several strengths of the mixed log-odds
 compete, and each is believed as far as it has predicted the text so far.
@@ -14,6 +14,7 @@ taken out of the counts while weights are fitted, as if it were still to come.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,19 +27,24 @@ from xxhash import xxh3_64_intdigest
 from cellwise.llm.common import annotate, map_batches, quoted, stored
 from cellwise.llm.tally import Tally
 
-ORDERS = 6
-TABLE_BITS = (8, 16, 20, 21, 21, 21)      # slots of each order's table, as powers of two
+ORDERS = 7                                # 0 to 5 bytes, then the word so far
+TABLE_BITS = (9, 17, 20, 21, 21, 21, 22)  # slots of each order's table, as powers of two
+GATES = 8 * ORDERS
+FREQUENT_GRAMS = 1 << 20                  # byte grams whose probability is computed beforehand
+GRAMS_PER_TASK = 250_000
 FREQUENT_WORDS = 1 << 18                  # words whose counts go to every task; the others are joined
-STRENGTHS = np.array([0.5, 0.75, 1.0, 1.25])
-PASSES = 4
-_PRIOR = 0.4
+STRENGTHS = np.array([0.5, 0.75, 1.0, 1.25], dtype=np.float32)
+PASSES = 3
+_PRIOR = np.float32(0.4)
+_CHUNK = 1 << 11                          # grams mixed at a time, few enough for the processor's cache
 _SLICE = 1 << 20
 _FLUSH = 4_000_000
-_CACHE_BITS = 20
+_CACHE_BITS = 22
 _STARTS = np.concatenate(([0], np.cumsum([1 << b for b in TABLE_BITS])))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LN10 = float(np.log(10.0))
 _WORD, _GRAM = 0, 1
+_IS_GAP = np.isin(np.arange(256), list(b"\0 \t\n\v\f\r"))
 
 
 def plain_bytes(text: str | None) -> bytes:
@@ -51,16 +57,23 @@ def word_hashes(raw: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), dtype=np.uint64, count=len(words)).view(np.int64)
 
 
-def byte_grams(raw: bytes):
-    """For each byte and the end sign (0), the byte with the five before it, as one number."""
+def byte_grams(raw: bytes) -> Iterator[np.ndarray]:
+    """For each byte and the end sign (0), the byte with what comes before it, as one number.
+
+    That is the five bytes before it, and up to two more of the same word.
+    """
     for start in range(0, len(raw) + 1, _SLICE):
-        before = raw[max(start - 5, 0):start].rjust(5, b"\0")
-        piece = np.frombuffer(before + (raw[start:start + _SLICE + 1] + b"\0")[:_SLICE], dtype=np.uint8)
-        size = len(piece) - 5
-        grams = np.zeros(size, dtype=np.int64)
-        for place in range(6):
-            grams = grams << 8 | piece[place:place + size]
-        yield grams
+        before = raw[max(start - 7, 0):start].rjust(7, b"\0")
+        piece = np.frombuffer(before + (raw[start:start + _SLICE] + b"\0")[:_SLICE], dtype=np.uint8)
+        size = len(piece) - 7
+        places = np.arange(len(piece))
+        gap = np.maximum.accumulate(np.where(_IS_GAP[piece], places, 0))[6:-1]
+        within = places[6:-1] - gap  # bytes of the present word before this one
+        grams = np.zeros(size, dtype=np.uint64)
+        for place in range(8):
+            signs = piece[place:place + size]
+            grams = grams << np.uint64(8) | (signs if place > 1 else np.where(within > 6 - place, signs, 0))
+        yield grams.view(np.int64)
 
 
 def gather_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -96,19 +109,38 @@ def gather_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
             .groupBy("kind", "key").agg(F.sum("n").alias("n")))
 
 
+def _contexts(grams: np.ndarray) -> Iterator[np.ndarray]:
+    """The context each predictor sees."""
+    before = grams >> np.uint64(8)
+    for order in range(6):
+        yield before & np.uint64((1 << 8 * order) - 1)
+    word = before
+    for place in range(6, -1, -1):
+        at_gap = _IS_GAP[(before >> np.uint64(8 * place)) & np.uint64(0xFF)]
+        word = np.where(at_gap, before & np.uint64((1 << 8 * (place + 1)) - 1), word)
+    yield word
+
+
 def bit_slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Table slots (8 bits x grams x orders) and bit values (8 x grams) of the last byte of each gram."""
-    last = grams & 0xFF
+    """Table slots (8 bits x grams x orders) and bit values (8 x grams) of the last byte of each gram.
+
+    A context has one run of 16 slots for the byte's first half and one for
+    its second after each first half, so a look-up stays within a run.
+    """
+    grams = grams.view(np.uint64)
+    last = (grams & np.uint64(0xFF)).astype(np.int64)
+    halves = last >> 4, last & 15
+    nodes = [[(1 << bit) | (half >> (4 - bit)) for bit in range(4)] for half in halves]  # known bits after a 1
     slots = np.empty((8, len(grams), ORDERS), dtype=np.int64)
-    for bit in range(8):
-        node = (1 << bit) | (last >> (8 - bit))  # the bits known so far, after a leading 1
-        slots[bit, :, 0] = node
-        slots[bit, :, 1] = _STARTS[1] + ((grams & 0xFF00) | node)
-        for order in range(2, ORDERS):
-            context = (grams >> 8) & ((1 << 8 * order) - 1)
-            hashed = (context << 8 | node).astype(np.uint64) * _MIX
-            hashed = (hashed ^ (hashed >> np.uint64(29))) * _MIX
-            slots[bit, :, order] = _STARTS[order] + (hashed >> np.uint64(64 - TABLE_BITS[order])).astype(np.int64)
+    for order, context in enumerate(_contexts(grams)):
+        for second in (0, 1):
+            run = context * np.uint64(17) + (halves[0] + 1 if second else np.zeros_like(last)).astype(np.uint64)
+            if order > 1:
+                run = (run + np.uint64(order)) * _MIX
+                run = ((run ^ (run >> np.uint64(29))) * _MIX) >> np.uint64(68 - TABLE_BITS[order])
+            begin = (run << np.uint64(4)).astype(np.int64) + _STARTS[order]
+            for bit in range(4):
+                slots[4 * second + bit, :, order] = begin + nodes[second][bit]
     return slots, (last >> np.arange(7, -1, -1)[:, None]) & 1
 
 
@@ -138,55 +170,56 @@ def build_tables(grams: DataFrame) -> np.ndarray:
         if slots:
             yield rows()
 
-    # Grams with the same last bytes meet the same slots, so each task adds up most of its own.
-    near = grams.select("key", "n").repartition(F.col("key").bitwiseAND(0xFFFF00))
-    sums = map_batches(near, spread, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    sums = map_batches(grams, spread, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     tables = np.zeros(2 * int(_STARTS[-1]), dtype=np.float32)
     tables[sums.column("key").to_numpy()] = sums.column("n").to_numpy()
-    return tables.reshape(-1, 2)
+    return np.ascontiguousarray(tables.reshape(-1, 2).T)
 
 
 @dataclass
 class MixingModel:
-    """Bit counts by slot and the weights of each gate."""
+    """Each slot's log-odds of a 1 and the weights of each gate."""
 
-    tables: np.ndarray
+    odds: np.ndarray
     weights: np.ndarray   # (gates, predictors)
 
-    def votes(self, grams: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each predictor's log-odds, the gate, and the true bit, for every bit of every gram."""
-        slots, bits = bit_slots(grams)
-        seen = self.tables[slots]
-        if leave_out:
-            own = np.stack((1 - bits, bits), axis=-1)[:, :, None, :]
-            seen = np.maximum(seen - own, 0)
-        odds = np.log((seen[..., 1] + _PRIOR) / (seen[..., 0] + _PRIOR))
-        known = seen.sum(axis=-1) > 0
-        longest = np.where(known, np.arange(ORDERS), 0).max(axis=-1)
-        return odds, longest * 8 + np.arange(8)[:, None], bits
-
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Natural log of the last byte's probability after its context, for each strength."""
-        odds, gates, bits = self.votes(grams, leave_out=False)
-        mixed = np.einsum("bgo,bgo->bg", odds, self.weights[gates])
-        towards = np.where(bits == 1, mixed, -mixed)
-        return -np.logaddexp(0, -towards[..., None] * STRENGTHS).sum(axis=0)
+        slots, bits = bit_slots(grams)
+        odds = self.odds[slots]
+        mixed = np.einsum("bgo,bgo->bg", odds, self.weights[_gates(odds != 0)])
+        against = np.clip(np.where(bits == 1, -mixed, mixed), -60, 60)
+        return -np.stack([np.log1p(np.exp(against * strength)).sum(axis=0) for strength in STRENGTHS], axis=1)
 
 
-GATES = 8 * ORDERS
+def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    """Log-odds of a 1 from how often 0 and 1 were seen; 0 where nothing was."""
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR))
+
+
+def _gates(known: np.ndarray) -> np.ndarray:
+    """The set of weights for each bit: its place in the byte and the last predictor that knows its context."""
+    longest = np.zeros(known.shape[:2], dtype=np.uint8)
+    for order in range(1, ORDERS):
+        longest[known[..., order]] = order
+    return longest + np.arange(0, GATES, ORDERS, dtype=np.uint8)[:, None]
 
 
-def _newton_sums(model: MixingModel, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
+def _newton_sums(tables: np.ndarray, weights: np.ndarray, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
     """Gradient and curvature of the training likelihood for each gate's weights."""
+    zeros, ones = tables
     sums = np.zeros((GATES, ORDERS + 1, ORDERS))
-    for start in range(0, len(grams), 1 << 14):
-        odds, gates, bits = model.votes(grams[start:start + (1 << 14)], leave_out=True)
-        count = np.broadcast_to(times[start:start + (1 << 14)], bits.shape).ravel()
-        odds, gates, bits = odds.reshape(-1, ORDERS), gates.ravel(), bits.ravel()
-        guess = 1 / (1 + np.exp(-np.clip((odds * model.weights[gates]).sum(axis=1), -30, 30)))
-        slope, bend = count * (bits - guess), count * guess * (1 - guess)
-        order = np.argsort(gates, kind="stable")
-        for gate, rows in zip(*_runs(gates[order], order)):
+    for start in range(0, len(grams), _CHUNK):
+        slots, bits = bit_slots(grams[start:start + _CHUNK])
+        # The bit itself is taken out, as if it were still to come.
+        odds = log_odds(np.maximum(zeros[slots] - (1 - bits)[..., None].astype(np.float32), 0),
+                        np.maximum(ones[slots] - bits[..., None].astype(np.float32), 0))
+        gates = _gates(odds != 0)
+        guess = 1 / (1 + np.exp(-np.clip(np.einsum("bgo,bgo->bg", odds, weights[gates]), -30, 30)))
+        count = times[start:start + _CHUNK].astype(np.float32)
+        slope, bend = (count * (bits - guess)).ravel(), (count * guess * (1 - guess)).ravel()
+        odds, order = odds.reshape(-1, ORDERS), np.argsort(gates.ravel(), kind="stable")
+        for gate, rows in zip(*_runs(gates.ravel()[order], order)):
             votes = odds[rows]
             sums[gate, 0] += slope[rows] @ votes
             sums[gate, 1:] += (votes * bend[rows, None]).T @ votes
@@ -200,56 +233,85 @@ def _runs(values: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, list[np.nd
 
 def fit_weights(grams: DataFrame, tables: np.ndarray, passes: int = PASSES) -> MixingModel:
     """Fit each gate's weights on all byte grams by Newton steps; tasks return sums of fixed size."""
-    model = MixingModel(tables, np.full((GATES, ORDERS), 1.0 / ORDERS))
-    sc = grams.sparkSession.sparkContext
-    shared = sc.broadcast(tables)
+    fitted = np.full((GATES, ORDERS), 1.0 / ORDERS, dtype=np.float32)
+    shared = grams.sparkSession.sparkContext.broadcast(tables)
     for _ in range(passes):
-        weights = model.weights
+        weights = fitted
 
         def add_up(batches):
-            now, total = MixingModel(shared.value, weights), np.zeros((GATES, ORDERS + 1, ORDERS))
+            total = np.zeros((GATES, ORDERS + 1, ORDERS))
             for batch in batches:
-                total += _newton_sums(now, batch.column(0).to_numpy(), batch.column(1).to_numpy())
+                total += _newton_sums(shared.value, weights, batch.column(0).to_numpy(), batch.column(1).to_numpy())
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)), pa.array(total.ravel())],
                                              names=["cell", "value"])
 
-        cells = map_batches(grams.select("key", "n"), add_up, "cell long, value double").groupBy("cell").agg(
+        cells = map_batches(grams, add_up, "cell long, value double").groupBy("cell").agg(
             F.sum("value").alias("value")).toArrow()
         total = np.zeros(GATES * (ORDERS + 1) * ORDERS)
         total[cells.column("cell").to_numpy()] = cells.column("value").to_numpy()
         total = total.reshape(GATES, ORDERS + 1, ORDERS)
-        ridge = np.eye(ORDERS)
-        step = np.linalg.solve(total[:, 1:] + ridge, total[:, 0, :, None])[..., 0]
-        model.weights = weights + np.clip(step, -1, 1)
+        step = np.linalg.solve(total[:, 1:] + np.eye(ORDERS), total[:, 0, :, None])[..., 0]
+        fitted = (weights + np.clip(step, -1, 1)).astype(np.float32)
     shared.unpersist()
-    return model
+    return MixingModel(log_odds(*tables), fitted)
 
 
 class TextScorer:
-    """Log-probability of texts, with the last grams met kept at hand."""
+    """Log-probability of texts; that of the most frequent grams is computed once, on the driver."""
 
-    def __init__(self, model: MixingModel):
+    def __init__(self, model: MixingModel, frequent: np.ndarray):
+        """``frequent`` holds grams, most frequent first."""
         self.model = model
         self._keys = np.full(1 << _CACHE_BITS, -1, dtype=np.int64)
-        self._values = np.zeros((1 << _CACHE_BITS, len(STRENGTHS)))
+        self._values = np.zeros((1 << _CACHE_BITS, len(STRENGTHS)), dtype=np.float32)
+        frequent = frequent[::-1]  # where two grams share a place, the more frequent one takes it
+        places = self._places(frequent)
+        self._keys[places], self._values[places] = frequent, self._compute(frequent)
+
+    @staticmethod
+    def _places(grams: np.ndarray) -> np.ndarray:
+        return ((grams.view(np.uint64) * _MIX) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
+
+    def _compute(self, grams: np.ndarray) -> np.ndarray:
+        values = np.empty((len(grams), len(STRENGTHS)), dtype=np.float32)
+        for start in range(0, len(grams), _CHUNK):
+            values[start:start + _CHUNK] = self.model.log_probabilities(grams[start:start + _CHUNK])
+        return values
 
     def _look_up(self, grams: np.ndarray) -> np.ndarray:
-        places = ((grams.astype(np.uint64) * _MIX) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-        missing = self._keys[places] != grams
-        values = self._values[places]
-        if missing.any():
-            fresh, where = np.unique(grams[missing], return_inverse=True)
-            made = np.concatenate([self.model.log_probabilities(fresh[s:s + (1 << 14)])
-                                   for s in range(0, len(fresh), 1 << 14)])
-            values[missing] = made[where]
-            slots = ((fresh.astype(np.uint64) * _MIX) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-            self._keys[slots], self._values[slots] = fresh, made
+        places = self._places(grams)
+        values = np.take(self._values, places, axis=0)
+        missing = np.flatnonzero(self._keys[places] != grams)
+        fresh, where = np.unique(grams[missing], return_inverse=True)
+        values[missing] = np.take(self._compute(fresh), where, axis=0)
         return values
 
-    def log10_probability(self, raw: bytes) -> float:
-        """Each strength starts with equal belief; belief follows what it has predicted."""
-        totals = sum(self._look_up(grams).sum(axis=0) for grams in byte_grams(raw))
-        return float(np.logaddexp.reduce(totals - np.log(len(STRENGTHS)))) / _LN10
+    def log10_probabilities(self, texts: list[bytes]) -> list[float]:
+        """Each strength starts with equal belief; belief follows what it has predicted of the text."""
+        totals = np.zeros((len(texts), len(STRENGTHS)))
+        waiting, owners, size = [], [], 0
+
+        def settle():
+            values = self._look_up(np.concatenate(waiting))
+            begins = np.concatenate(([0], np.cumsum([len(w) for w in waiting])[:-1]))
+            np.add.at(totals, owners, np.add.reduceat(values, begins, dtype=np.float64))
+
+        for number, raw in enumerate(texts):
+            for grams in byte_grams(raw):
+                waiting.append(grams)
+                owners.append(number)
+                size += len(grams)
+                if size >= _SLICE:
+                    settle()
+                    waiting, owners, size = [], [], 0
+        if waiting:
+            settle()
+        return (np.logaddexp.reduce(totals - np.log(len(STRENGTHS)), axis=1) / _LN10).tolist()
+
+
+def _most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    top = counts.orderBy(F.desc("n"), "key").limit(limit).toArrow()
+    return top.column("key").to_numpy(), top.column("n").to_numpy()
 
 
 def score_texts(docs: DataFrame, learns: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -271,11 +333,14 @@ def score_texts(docs: DataFrame, learns: str, id_col: str = "doc_id", text_col:
     train_tokens, distinct = n_words + n_texts, distinct + (n_texts > 0)
     log_total = float(np.log10(train_tokens + 0.5 * (distinct + 1)))
 
+    # Grams with the same last bytes meet the same slots, so each task adds up most of its own.
+    parts = grams.count() // GRAMS_PER_TASK + 1
+    grams = stored(grams.repartition(parts, F.col("key").bitwiseAND(0xFFFF00)), "byte-grams")
     model = fit_weights(grams, build_tables(grams))
-    frequent = words.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toArrow()
-    order = np.argsort(frequent.column("key").to_numpy())
-    known, times = (frequent.column(c).to_numpy()[order] for c in ("key", "n"))
-    shared = spark.sparkContext.broadcast((model, known, np.log10(times + 0.5)))
+    scorer = TextScorer(model, _most_frequent(grams, FREQUENT_GRAMS)[0])
+    known, times = _most_frequent(words, FREQUENT_WORDS)
+    order = np.argsort(known)
+    shared = spark.sparkContext.broadcast((scorer, known[order], np.log10(times[order] + 0.5)))
 
     outputs = T.StructType([
         T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType()),
@@ -283,18 +348,16 @@ def score_texts(docs: DataFrame, learns: str, id_col: str = "doc_id", text_col:
         T.StructField("score", T.DoubleType()), T.StructField("rare", T.ArrayType(T.LongType()))])
 
     def start():
-        mixing, keys, logs = shared.value
-        scorer = TextScorer(mixing)
+        scorer, keys, logs = shared.value
 
         def compute(texts):
-            made = []
-            for text in texts:
-                raw = plain_bytes(text.as_py())
+            made, raws = [], [plain_bytes(text.as_py()) for text in texts]
+            for raw, score in zip(raws, scorer.log10_probabilities(raws)):
                 hashes = word_hashes(raw)
                 at = np.minimum(np.searchsorted(keys, hashes), max(len(keys) - 1, 0))
                 hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), dtype=bool)
                 made.append((len(raw), len(hashes) + 1, int(hit.sum()), float(logs[at[hit]].sum()),
-                             scorer.log10_probability(raw), hashes[~hit]))
+                             score, hashes[~hit]))
             return [list(column) for column in zip(*made)] if made else [[]] * len(outputs)
         return compute
 

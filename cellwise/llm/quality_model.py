@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -137,8 +138,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
              .groupBy("id").agg(F.max("label").alias("label"))
              .orderBy(F.xxhash64("id"), "id").limit(sample))
     texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
-    outputs = T.StructType([T.StructField("index", T.ArrayType(T.LongType())),
-                            T.StructField("value", T.ArrayType(T.DoubleType()))])
+    outputs = T.StructType([T.StructField("index", T.ArrayType(T.IntegerType())),
+                            T.StructField("value", T.ArrayType(T.FloatType()))])
 
     def start():
         def compute(column):
@@ -149,9 +150,16 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # The sample is bounded, so it goes to the texts and no text is shuffled.
     taught = annotate(texts.join(F.broadcast(marks), "id"), ["text"], outputs, start, ["id", "label"])
     rows = taught.orderBy(F.xxhash64("id"), "id").limit(sample).toArrow()
-    index, value = rows.column("index").to_pylist(), rows.column("value").to_pylist()
-    examples = [(np.array(i, dtype=np.int64), np.array(v)) for i, v in zip(index, value)]
-    return fit_machine(examples, (np.array(rows.column("label").to_pylist(), dtype=float) > 0).astype(float))
+    examples = [example for chunk in rows.to_batches() for example in _examples(chunk)]
+    return fit_machine(examples, (rows.column("label").to_numpy() > 0).astype(float))
+
+
+def _examples(rows: pa.RecordBatch) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The rows' features as views of the Arrow data."""
+    ends = rows.column("index").offsets.to_numpy()
+    begin = ends[0]
+    index, value = (rows.column(c).flatten().to_numpy() for c in ("index", "value"))
+    return [(index[a:b], value[a:b]) for a, b in zip(ends[:-1] - begin, ends[1:] - begin)]
 
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, text_col: str = "text",

@@ -1,14 +1,14 @@
 """Text probability by logistic mixing of hashed-context bit predictors.
 
-Every byte is predicted bit by bit. Seven predictors look up how often the bit was
-0 or 1 after the last 0 to 5 bytes, and after the beginning of the present word,
+Every byte is predicted bit by bit. Six predictors look up how often the bit was
+0 or 1 after the last 0 to 4 bytes, and after the beginning of the present word,
 in tables addressed by a hash of the context. Their log-odds are added with weights; which set of weights applies depends on
 the longest context seen before and on the bit's place in the byte. While a
 text is read, the sum is refined: several strengths of the mixed log-odds
 compete, and each is believed as far as it has predicted the text so far.
 
 The tables come from counts over all training text, which Spark gathers and adds
-up; their size is fixed, so they can go to every task. A bit's own occurrence is
+up; their size has a fixed bound, so they can go to every task. A bit's own occurrence is
 taken out of the counts while weights are fitted, as if it were still to come.
 """
 
@@ -27,8 +27,8 @@ from xxhash import xxh3_64_intdigest
 from cellwise.llm.common import annotate, map_batches, quoted, stored
 from cellwise.llm.tally import Tally
 
-ORDERS = 7                                # 0 to 5 bytes, then the word so far
-TABLE_BITS = (9, 17, 20, 21, 21, 21, 22)  # slots of each order's table, as powers of two
+ORDERS = 6                                # 0 to 4 bytes, then the word so far
+TABLE_BITS = (9, 17, 19, 20, 21, 23)      # slots of each order's table, as powers of two
 GATES = 8 * ORDERS
 FREQUENT_GRAMS = 1 << 20                  # byte grams whose probability is computed beforehand
 GRAMS_PER_TASK = 250_000
@@ -39,7 +39,7 @@ _PRIOR = np.float32(0.4)
 _CHUNK = 1 << 11                          # grams mixed at a time, few enough for the processor's cache
 _SLICE = 1 << 20
 _FLUSH = 4_000_000
-_CACHE_BITS = 22
+_CACHE_BITS = 21
 _STARTS = np.concatenate(([0], np.cumsum([1 << b for b in TABLE_BITS])))
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _LN10 = float(np.log(10.0))
@@ -112,7 +112,7 @@ def gather_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
 def _contexts(grams: np.ndarray) -> Iterator[np.ndarray]:
     """The context each predictor sees."""
     before = grams >> np.uint64(8)
-    for order in range(6):
+    for order in range(ORDERS - 1):
         yield before & np.uint64((1 << 8 * order) - 1)
     word = before
     for place in range(6, -1, -1):
@@ -145,7 +145,10 @@ def bit_slots(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def build_tables(grams: DataFrame) -> np.ndarray:
-    """How often each slot's bit was 0 and 1, from all byte grams with their counts."""
+    """How often each slot's bit was 0 and 1, from all byte grams with their counts.
+
+    Counts too large for 16 bits are scaled down in pairs, which keeps their odds.
+    """
     def spread(batches):
         slots, counts = [], []
 
@@ -173,7 +176,9 @@ def build_tables(grams: DataFrame) -> np.ndarray:
     sums = map_batches(grams, spread, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
     tables = np.zeros(2 * int(_STARTS[-1]), dtype=np.float32)
     tables[sums.column("key").to_numpy()] = sums.column("n").to_numpy()
-    return np.ascontiguousarray(tables.reshape(-1, 2).T)
+    pairs = tables.reshape(-1, 2)
+    pairs /= np.maximum(pairs.max(axis=1, keepdims=True) / 65_000, 1)
+    return np.ascontiguousarray(np.ceil(pairs).astype(np.uint16).T)
 
 
 @dataclass
@@ -186,7 +191,7 @@ class MixingModel:
     def log_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """Natural log of the last byte's probability after its context, for each strength."""
         slots, bits = bit_slots(grams)
-        odds = self.odds[slots]
+        odds = self.odds[slots].astype(np.float32)
         mixed = np.einsum("bgo,bgo->bg", odds, self.weights[_gates(odds != 0)])
         against = np.clip(np.where(bits == 1, -mixed, mixed), -60, 60)
         return -np.stack([np.log1p(np.exp(against * strength)).sum(axis=0) for strength in STRENGTHS], axis=1)
@@ -194,7 +199,7 @@ class MixingModel:
 
 def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log-odds of a 1 from how often 0 and 1 were seen; 0 where nothing was."""
-    return np.log((ones + _PRIOR) / (zeros + _PRIOR))
+    return np.log((ones + _PRIOR) / (zeros + _PRIOR), dtype=np.float32)
 
 
 def _gates(known: np.ndarray) -> np.ndarray:
@@ -252,8 +257,8 @@ def fit_weights(grams: DataFrame, tables: np.ndarray, passes: int = PASSES) -> M
         total = total.reshape(GATES, ORDERS + 1, ORDERS)
         step = np.linalg.solve(total[:, 1:] + np.eye(ORDERS), total[:, 0, :, None])[..., 0]
         fitted = (weights + np.clip(step, -1, 1)).astype(np.float32)
-    shared.unpersist()
-    return MixingModel(log_odds(*tables), fitted)
+    shared.destroy()
+    return MixingModel(log_odds(*tables).astype(np.float16), fitted)
 
 
 class TextScorer:
@@ -262,11 +267,16 @@ class TextScorer:
     def __init__(self, model: MixingModel, frequent: np.ndarray):
         """``frequent`` holds grams, most frequent first."""
         self.model = model
+        self._frequent = frequent[::-1]  # where two grams share a place, the more frequent one takes it
+        self._known = self._compute(self._frequent).astype(np.float16)
+
+    def prepare(self) -> TextScorer:
+        """Spread the frequent grams over a table; each task does this for itself."""
         self._keys = np.full(1 << _CACHE_BITS, -1, dtype=np.int64)
         self._values = np.zeros((1 << _CACHE_BITS, len(STRENGTHS)), dtype=np.float32)
-        frequent = frequent[::-1]  # where two grams share a place, the more frequent one takes it
-        places = self._places(frequent)
-        self._keys[places], self._values[places] = frequent, self._compute(frequent)
+        places = self._places(self._frequent)
+        self._keys[places], self._values[places] = self._frequent, self._known
+        return self
 
     @staticmethod
     def _places(grams: np.ndarray) -> np.ndarray:
@@ -349,6 +359,7 @@ def score_texts(docs: DataFrame, learns: str, id_col: str = "doc_id", text_col:
 
     def start():
         scorer, keys, logs = shared.value
+        scorer.prepare()
 
         def compute(texts):
             made, raws = [], [plain_bytes(text.as_py()) for text in texts]

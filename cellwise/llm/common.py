@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from functools import lru_cache
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from pyspark.sql import types as T
 from cellwise.session import shared_scratch
 
 
+MAX_FILTER_BITS = 1 << 28
+
+
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
@@ -102,6 +106,34 @@ def to_arrow_types(schema: T.StructType) -> list[pa.DataType]:
     return [to_arrow_type(f.dataType) for f in schema]
 
 
+def likely_members(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
+    """Add ``likely``: true for every row whose id is in ``ids`` (one column), and for few others.
+
+    The ids are marked in a table of bits that goes to every task, so wide rows
+    need no shuffle to be told apart. The table has 16 bits per id and at most
+    ``MAX_FILTER_BITS``; beyond that more rows count as likely, none is missed.
+    """
+    size = min(max(1 << (16 * ids.count()).bit_length(), 1 << 12), MAX_FILTER_BITS)
+    words = (ids.select(F.xxhash64(quoted(ids.columns[0])).bitwiseAND(size - 1).alias("slot"))
+             .groupBy(F.shiftright("slot", 6).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow())
+    marks = np.zeros(size >> 6, dtype=np.int64)
+    marks[words.column("place").to_numpy()] = words.column("bits").to_numpy()
+    shared = rows.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
+
+    def start():
+        table = shared.value
+
+        def compute(slots):
+            slots = slots.to_numpy(zero_copy_only=False)
+            return [pa.array((table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool))]
+        return compute
+
+    marked = rows.withColumn("slot of id", F.xxhash64(quoted(id_col)).bitwiseAND(size - 1))
+    return annotate(marked, ["slot of id"], T.StructType([T.StructField("likely", T.BooleanType())]), start,
+                    rows.columns)
+
+
 def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, Callable[[str], str]], DataFrame],
               condition: str) -> DataFrame:
     """The rows of ``docs``, unchanged, for which ``judge``'s new columns meet ``condition``.

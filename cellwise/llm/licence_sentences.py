@@ -70,7 +70,7 @@ RULES = (
     ("MPL-2.0", ("mpl",)),
 )
 
-#: A rule on the left is dropped where the one on the right, which contains it, is met as well.
+#: The first licence is left out where the second, whose sentences include its own, is recognised too.
 CONTAINED = {"BSD-2-Clause": "BSD-3-Clause"}
 
 #: Every known sentence has one of these words; texts without them need no cutting.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.llm import shingles
-from cellwise.llm.common import annotate, quoted, stored
+from cellwise.llm.common import annotate, likely_members, quoted, stored
 from cellwise.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -92,8 +92,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
     members = stored(members.join(weight, "id"), "buckets")
 
-    texts = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
-    sets = stored(_shingle_sets(texts.join(members.select("id").distinct(), "id", "left_semi"), words), "sets")
+    texts = likely_members(docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")), "id",
+                           members.select("id").distinct())
+    sets = stored(_shingle_sets(texts.filter("likely"), words), "sets")
 
     # Texts that share an id hold their classes together.
     links = (linkable.join(classes.filter("n > 1"), ["f1", "f2"]).filter("id != first")
@@ -132,9 +133,14 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     judged = stored(near_duplicates(docs, id_col, text_col, words, percent), "judged").withColumnRenamed(id_col, "id")
     repeated = judged.filter("id is not null").groupBy("id").agg(
         F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept")).filter("rows > 1")
-    leave = judged.filter("not kept").select("id").unionByName(repeated.select("id")).distinct()
-    ids = quoted(id_col)
-    alone = docs.join(leave, ids == leave["id"], "left_anti")
-    chosen = repeated.filter("kept").select("id")
-    once = docs.join(chosen, ids == chosen["id"], "left_semi").dropDuplicates([id_col])
-    return alone.unionByName(once)
+    leave = stored(judged.filter("not kept").select("id").unionByName(repeated.select("id")).distinct(), "leave")
+    # Only rows that may have to leave are shuffled; the others pass as they are.
+    columns = docs.columns
+    key = f"c{columns.index(id_col)}"
+    marked = likely_members(docs.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(columns)]), key, leave)
+    kept = marked.filter("not likely").unionByName(
+        marked.filter("likely").join(leave, F.col(key) == leave["id"], "left_anti"))
+    if not repeated.isEmpty():
+        chosen = repeated.filter("kept").select("id")
+        kept = kept.unionByName(marked.join(chosen, F.col(key) == chosen["id"], "left_semi").dropDuplicates([key]))
+    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)])

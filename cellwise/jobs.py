@@ -58,7 +58,8 @@ def target_for(spark: SparkSession, source_dir: str, prefix: str = "cellwise") -
     folder, so reruns over the same sources replace the same tables and
     runs over different folders never mix.
     """
-    digest = hashlib.sha1(os.path.abspath(source_dir).encode()).hexdigest()[:10]
+    folder = source_dir if ":/" in source_dir else os.path.abspath(source_dir)
+    digest = hashlib.sha1(folder.encode()).hexdigest()[:10]
     ns = f"{prefix}_{digest}"
     return Target(ns, f"{shared_scratch(spark)}/warehouse/{ns}")
 
@@ -102,8 +103,16 @@ def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def current_silver(spark: SparkSession, source_dir: str, name: str,
                    params: RunParams = DEFAULT) -> DataFrame:
-    """The latest version of each key, cleaned by the table's cleanser."""
-    return cleanser(name).clean(_current(spark, source_dir, name), params.as_of)
+    """The latest version of each key, cleaned by the table's cleanser, for reports.
+
+    No report reads ticket descriptions, by far the widest column, so they
+    are left out (NULL) before versions are compared.
+    """
+    rows = read_source(spark, source_dir, name)
+    unread = [f for f in rows.schema if f.name == "Description"]
+    latest = versions.latest_versions(rows.drop(*[f.name for f in unread]), descriptor(name).primary_key)
+    return cleanser(name).clean(latest.withColumns({f.name: F.lit(None).cast(f.dataType) for f in unread}),
+                                params.as_of)
 
 
 # ------------------------------------------------------------------- silver

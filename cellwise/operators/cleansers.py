@@ -69,7 +69,7 @@ def _not_null(name: str, column: str) -> Rule:
 
 CUSTOMERS = Cleanser(
     "customers", "customers_silver",
-    "Silver layer: Cleaned customer master data with quality checks",
+    "Silver layer: Customers with an id and a usable e-mail address, in proper types",
     (("CustomerID", "CustomerID"), ("FirstName", "FirstName"), ("LastName", "LastName"),
      ("Email", "Email"), ("PhoneNumber", "PhoneNumber"),
      ("DateOfBirth", "CAST(DateOfBirth AS DATE)"), ("AccountStatus", "AccountStatus"),

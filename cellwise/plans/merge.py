@@ -29,14 +29,17 @@ def with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def _overwrite_partitions(spark: SparkSession, df: DataFrame, table: str) -> None:
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        df.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+def _overwrite_partitions(spark: SparkSession, df: DataFrame, target: Target, name: str,
+                          partition_col: str) -> None:
+    """Replace the partitions that ``df`` holds and leave the others.
+
+    The mode is set on this write alone, so whatever the session's mode is,
+    or becomes meanwhile, untouched partitions stay.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(target.path(name)))
+    spark.sql(f"ALTER TABLE {target.table(name)} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(target.table(name))
 
 
 BUCKET_BYTES = 256 * 1024 * 1024
@@ -97,7 +100,7 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, target: Target, name: s
             key, version)
         ensure_checkpoint_dir(spark)
         merged = merged.select(*stored.columns)
-        _overwrite_partitions(spark, merged.checkpoint(eager=True), table)
+        _overwrite_partitions(spark, merged.checkpoint(eager=True), target, name, BUCKET)
         set_table_metadata(spark, table, comment, props)
     return current_table(spark, target, name)
 
@@ -108,7 +111,12 @@ def current_table(spark: SparkSession, target: Target, name: str) -> DataFrame:
     return spark.table(target.table(name)).drop(BUCKET)
 
 
-LAST_BATCH = "__last_batch"
+LAST_BATCH = "__last_batches"   # per stream, the last batch applied to the row
+
+
+def batch_applied(batches: F.Column, stream: str, batch_id: int) -> F.Column:
+    """Whether a row that carries ``LAST_BATCH`` already holds this batch of this stream."""
+    return F.coalesce(F.try_element_at(batches, F.lit(stream)) >= F.lit(batch_id), F.lit(False))
 
 
 def _add_nullable(a: F.Column, b: F.Column) -> F.Column:
@@ -125,18 +133,20 @@ def _with_part(df: DataFrame, partition: F.Column) -> DataFrame:
 
 def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: str,
                keys: tuple[str, ...], sums: tuple[str, ...], batch_id: int,
-               partition: F.Column) -> None:
+               partition: F.Column, stream: str) -> None:
     """Add a batch's per-key partial sums into a stored totals table, exactly once.
 
     The table is partitioned by ``partition`` (an expression of the keys,
-    stored as ``__part``) and each row remembers the last batch applied to
-    it, so replaying a batch after a failure leaves rows it already updated
-    unchanged.  Only partitions the batch touches are read and rewritten.
+    stored as ``__part``) and each row remembers the last batch that each
+    ``stream`` applied to it, so replaying a batch after a failure leaves
+    rows it already updated unchanged, while a new stream, whose batches
+    count from 0 again, adds its own.  Only partitions the batch touches are read and rewritten.
     Sums ignore NULLs and stay NULL while every added value is NULL.
     """
     ensure_namespace(spark, target)
     table = target.table(name)
-    incoming = _with_part(partial, partition).withColumn(LAST_BATCH, F.lit(batch_id).cast("long"))
+    incoming = _with_part(partial, partition).withColumn(
+        LAST_BATCH, F.create_map(F.lit(stream), F.lit(batch_id).cast("long")))
     if not spark.catalog.tableExists(table):
         materialize_table(spark, incoming, target, name, None,
                           {"quality": "streaming"}, partition_by=(PART,))
@@ -147,7 +157,8 @@ def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: st
     s = stored.join(touched, PART, "left_semi").alias("s")
     p = incoming.alias("p")
     joined = s.join(p, list(keys), "full")
-    applied = F.coalesce(F.col(f"s.{LAST_BATCH}") >= F.lit(batch_id), F.lit(False))
+    before = F.coalesce(F.col(f"s.{LAST_BATCH}"), F.create_map().cast("map<string,bigint>"))
+    applied = batch_applied(before, stream, batch_id)
     types = dict((f.name, f.dataType) for f in stored.schema.fields)
     cols = []
     for c in stored.columns:
@@ -159,11 +170,14 @@ def merge_sums(spark: SparkSession, partial: DataFrame, target: Target, name: st
             merged = _add_nullable(F.col(f"s.{c}"), F.col(f"p.{c}"))
             cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(merged).cast(types[c]).alias(c))
         elif c == LAST_BATCH:
-            cols.append(F.when(applied, F.col(f"s.{c}")).otherwise(F.lit(batch_id))
-                        .cast("long").alias(c))
+            # A stored row the batch does not touch keeps its marks.
+            own = F.create_map(F.lit(stream), F.lit(batch_id).cast("long"))
+            others = F.map_filter(before, lambda name, _: name != stream)
+            cols.append(F.when(applied | F.col(f"p.{c}").isNull(), before)
+                        .otherwise(F.map_concat(others, own)).alias(c))
     ensure_checkpoint_dir(spark)
     out = joined.select(*cols).select(*stored.columns).checkpoint(eager=True)
-    _overwrite_partitions(spark, out, table)
+    _overwrite_partitions(spark, out, target, name, PART)
 
 
 def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str,
@@ -188,7 +202,7 @@ def replace_rows(spark: SparkSession, rows: DataFrame, target: Target, name: str
             .join(rows.select(*keys), list(keys), "left_anti"))
     ensure_checkpoint_dir(spark)
     out = kept.unionByName(rows.select(*stored.columns)).select(*stored.columns)
-    _overwrite_partitions(spark, out.checkpoint(eager=True), table)
+    _overwrite_partitions(spark, out.checkpoint(eager=True), target, name, PART)
 
 
 def replace_partition(spark: SparkSession, rows: DataFrame, target: Target, name: str,
@@ -205,7 +219,7 @@ def replace_partition(spark: SparkSession, rows: DataFrame, target: Target, name
                           partition_by=(partition_col,))
         return
     spark.catalog.refreshTable(table)
-    _overwrite_partitions(spark, rows.select(*spark.table(table).columns), table)
+    _overwrite_partitions(spark, rows.select(*spark.table(table).columns), target, name, partition_col)
 
 
 HISTORY_COLUMNS = ("ValidFrom", "ValidTo", "IsCurrent")
@@ -245,7 +259,7 @@ def merge_history(spark: SparkSession, batch: DataFrame, target: Target, name: s
                     .unionByName(incoming.select(*[c for c in stored.columns if c not in HISTORY_COLUMNS])))
         rebuilt = change_history(versions, key, version).select(*stored.columns)
         ensure_checkpoint_dir(spark)
-        _overwrite_partitions(spark, rebuilt.checkpoint(eager=True), table)
+        _overwrite_partitions(spark, rebuilt.checkpoint(eager=True), target, name, BUCKET)
         set_table_metadata(spark, table, comment, props)
     spark.catalog.refreshTable(table)
     return spark.table(table).drop(BUCKET)

@@ -102,6 +102,8 @@ def refresh_silver(spark: SparkSession, bronze: Mapping[str, DataFrame], target:
     rows_dropped, warned_rows) and the per-rule metrics (dataset, rule,
     action, passed, failed).
     """
+    # A missing column stops the run before any table is written.
+    assert_conformant({c.source: bronze[c.source] for c in cleansers})
     ensure_namespace(spark, target)
     written = _each(lambda c: write_silver(spark, bronze[c.source], c, target, params)[1],
                     cleansers, concurrency)

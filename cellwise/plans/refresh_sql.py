@@ -1,8 +1,5 @@
 """Reference SQL (DuckDB) for the row counts the refresh jobs report."""
 
-from cellwise.operators import cleansers_sql as silver
-from cellwise.operators import marts_sql as gold
-
 # Source table, qualified source name and bronze table, in landing order.
 BRONZE = (
     ("customers", "dbo.Customers", "customers_bronze"),
@@ -14,37 +11,6 @@ BRONZE = (
     ("device_inventory", "dbo.DeviceInventory", "device_inventory_bronze"),
     ("network_towers", "dbo.NetworkTowers", "network_towers_bronze"),
 )
-SILVER = (
-    ("customers_silver", silver.CUSTOMERS_SILVER_SQL),
-    ("plans_silver", silver.PLANS_SILVER_SQL),
-    ("subscriptions_silver", silver.SUBSCRIPTIONS_SILVER_SQL),
-    ("billing_silver", silver.BILLING_SILVER_SQL),
-    ("usage_data_silver", silver.USAGE_DATA_SILVER_SQL),
-    ("customer_service_tickets_silver", silver.SERVICE_TICKETS_SILVER_SQL),
-    ("device_inventory_silver", silver.DEVICE_INVENTORY_SILVER_SQL),
-    ("network_towers_silver", silver.NETWORK_TOWERS_SILVER_SQL),
-)
-GOLD = (
-    ("customer_360", gold.CUSTOMER_360_SQL),
-    ("churn_risk_analysis", gold.CHURN_RISK_ANALYSIS_SQL),
-    ("revenue_analytics", gold.REVENUE_ANALYTICS_SQL),
-    ("usage_analytics", gold.USAGE_ANALYTICS_SQL),
-    ("network_coverage_analysis", gold.NETWORK_COVERAGE_ANALYSIS_SQL),
-    ("device_lifecycle_management", gold.DEVICE_LIFECYCLE_MANAGEMENT_SQL),
-    ("support_metrics", gold.SUPPORT_METRICS_SQL),
-)
-
 BRONZE_INGEST_SQL = "\nUNION ALL\n".join(
     f"SELECT '{q}' AS source_table, '{b}' AS bronze_table, count(*) AS rows_read, "
     f"count(*) AS rows_written FROM {t}" for t, q, b in BRONZE)
-
-GOLD_REFRESH_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{m}' AS mart, count(*) AS row_count FROM ({sql}) g" for m, sql in GOLD)
-
-FULL_REFRESH_SQL = "\nUNION ALL\n".join(
-    [f"SELECT '{b}' AS table_name, 'bronze' AS layer, count(*) AS row_count FROM {t}"
-     for t, _, b in BRONZE]
-    + [f"SELECT '{n}' AS table_name, 'silver' AS layer, count(*) AS row_count FROM ({sql}) s"
-       for n, sql in SILVER]
-    + [f"SELECT '{m}' AS table_name, 'gold' AS layer, count(*) AS row_count FROM ({sql}) g"
-       for m, sql in GOLD])

@@ -28,28 +28,28 @@ class SourceDescriptor:
 SOURCES: tuple[SourceDescriptor, ...] = (
     SourceDescriptor("customers", "Customers", "dbo.Customers",
                      "customers_bronze", "customers_silver", "CustomerID",
-                     "Customer master data including demographics and account status"),
+                     "People and companies with an account, one row per change"),
     SourceDescriptor("plans", "Plans", "dbo.Plans",
                      "plans_bronze", "plans_silver", "PlanID",
-                     "Mobile service plans with pricing and allowances"),
+                     "Tariffs on offer: monthly price and what it includes"),
     SourceDescriptor("subscriptions", "Subscriptions", "dbo.Subscriptions",
                      "subscriptions_bronze", "subscriptions_silver", "SubscriptionID",
-                     "Customer subscription records linking customers to plans"),
+                     "Lines: which customer has which plan, and since when"),
     SourceDescriptor("billing", "Billing", "dbo.Billing",
                      "billing_bronze", "billing_silver", "BillingID",
-                     "Billing transactions and payment records"),
+                     "Monthly bills and how far they are paid"),
     SourceDescriptor("usage_data", "UsageData", "dbo.UsageData",
                      "usage_data_bronze", "usage_data_silver", "UsageID",
-                     "Customer usage data for data, voice, and text services"),
+                     "What each line used per day: gigabytes, minutes, texts, roaming"),
     SourceDescriptor("service_tickets", "CustomerServiceTickets", "dbo.CustomerServiceTickets",
                      "customer_service_tickets_bronze", "customer_service_tickets_silver",
-                     "TicketID", "Customer support tickets and issue tracking"),
+                     "TicketID", "Requests to the service desk, one row per change"),
     SourceDescriptor("device_inventory", "DeviceInventory", "dbo.DeviceInventory",
                      "device_inventory_bronze", "device_inventory_silver", "DeviceID",
-                     "Device inventory including customer devices and stock"),
+                     "Handsets and other devices, in use or in stock"),
     SourceDescriptor("network_towers", "NetworkTowers", "dbo.NetworkTowers",
                      "network_towers_bronze", "network_towers_silver", "TowerID",
-                     "Network tower infrastructure and coverage information"),
+                     "Cell sites with their place, range and state"),
 )
 
 _BY_NAME = {d.name: d for d in SOURCES}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,3 +32,12 @@ def drain(query: StreamingQuery) -> StreamingQuery:
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
     return query
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity Spark gave the stream when its checkpoint was made.
+
+    Batch ids count from 0 in every checkpoint, so a batch is known only by
+    its stream and its number.
+    """
+    return json.loads(spark.read.text(f"{checkpoint.rstrip('/')}/metadata").first()[0])["id"]

@@ -5,7 +5,7 @@ per-batch count changes instead of re-counting every ticket: the batch's
 tickets are looked up in the current-state table (only the hash buckets
 they fall in are read), their old and new latest versions give a per
 priority change (-1 for the version a ticket leaves, +1 for the one it
-takes), and that change is logged under the batch id before the current
+takes), and that change is logged under the stream and batch id before the current
 state is merged.  The backlog is the sum of the logged changes.
 
 Replays are safe: a batch whose change is already logged is not
@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cellwise.operators.versions import latest_versions
 from cellwise.plans.merge import BUCKET, current_table, upsert_latest, with_bucket
 from cellwise.plans.tables import Target, ensure_namespace, materialize_table, table_properties
-from cellwise.streaming.common import StreamSource, drain
+from cellwise.streaming.common import StreamSource, drain, stream_id
 
 BATCH = "BatchId"
 
@@ -63,11 +63,11 @@ def backlog_change(session: SparkSession, batch: DataFrame, target: Target, curr
             .filter((F.col("OpenChange") != 0) | (F.col("ClosedChange") != 0)))
 
 
-def _logged(session: SparkSession, log: str, batch_id: int) -> bool:
+def _logged(session: SparkSession, log: str, batch: str) -> bool:
     if not session.catalog.tableExists(log):
         return False
     session.catalog.refreshTable(log)
-    return session.table(log).filter(F.col(BATCH) == batch_id).limit(1).count() > 0
+    return session.table(log).filter(F.col(BATCH) == batch).limit(1).count() > 0
 
 
 def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
@@ -87,9 +87,10 @@ def ticket_backlog(spark: SparkSession, source: StreamSource, target: Target,
         session = batch.sparkSession
         valid = batch.filter(F.col("TicketID").isNotNull() & F.col("CustomerID").isNotNull())
         log = target.table(log_name)
-        if not _logged(session, log, batch_id):
+        name = f"{stream_id(session, checkpoint)}-{batch_id}"
+        if not _logged(session, log, name):
             change = backlog_change(session, valid, target, current_name, buckets)
-            (change.withColumn(BATCH, F.lit(batch_id).cast("long"))
+            (change.withColumn(BATCH, F.lit(name))
              .write.mode("append").format("parquet").option("path", target.path(log_name))
              .saveAsTable(log))
         upsert_latest(session, valid, target, current_name, "TicketID", buckets=buckets,

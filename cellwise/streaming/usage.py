@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellwise.functions.lineage import stamp_lineage
 from cellwise.operators.cleansers import USAGE
-from cellwise.plans.merge import LAST_BATCH, PART, merge_sums, replace_partition, replace_rows
-from cellwise.plans.tables import Target, ensure_namespace
-from cellwise.streaming.common import StreamSource, drain
+from cellwise.plans.merge import LAST_BATCH, PART, batch_applied, merge_sums, replace_partition, replace_rows
+from cellwise.plans.tables import Target, ensure_namespace, set_table_metadata, table_properties
+from cellwise.streaming.common import StreamSource, drain, stream_id
 
 USAGE_SOURCE_TABLE = "dbo.UsageData"
 TOTAL_COLUMNS = ("DataUsedGB", "VoiceMinutesUsed", "TextsSent", "RoamingCharges")
@@ -37,16 +37,26 @@ def usage_to_bronze(spark: SparkSession, source: StreamSource, target: Target, t
 
     ``_ingestion_timestamp`` is the time the micro-batch ran.  The file
     sink's commit log makes each batch's files visible once, so a restart
-    resumes without loss or duplicates.
+    resumes without loss or duplicates. That log also hides every file it
+    does not list, so a table that something else wrote is refused.
     """
     ensure_namespace(spark, target)
+    name = target.table(table)
+    known = spark.catalog.tableExists(name)
+    if known and table_properties(spark, name).get("written_by") != "stream":
+        raise ValueError(f"{name} was not written by a stream; its rows would be hidden")
     rows = stamp_lineage(source.read(spark), None, source_system, USAGE_SOURCE_TABLE)
-    return drain(rows.writeStream.format("parquet")
-                 .option("path", target.path(table))
-                 .option("checkpointLocation", checkpoint)
-                 .outputMode("append")
-                 .trigger(availableNow=True)
-                 .start())
+    query = drain(rows.writeStream.format("parquet")
+                  .option("path", target.path(table))
+                  .option("checkpointLocation", checkpoint)
+                  .outputMode("append")
+                  .trigger(availableNow=True)
+                  .start())
+    if not known:
+        spark.catalog.createTable(name, path=target.path(table), source="parquet", schema=rows.schema)
+        set_table_metadata(spark, name, "Usage rows as they arrived, with lineage columns",
+                           {"quality": "bronze", "written_by": "stream"})
+    return query
 
 
 def by_month(column: str) -> F.Column:
@@ -65,7 +75,7 @@ def usage_daily_totals(spark: SparkSession, source: StreamSource, target: Target
     """Keep per line and day totals of the cleaned stream in ``table``.
 
     Each micro-batch is aggregated per (CustomerID, SubscriptionID,
-    UsageDate) and added into the stored totals; only the days it touches
+    UsageDate) and added into the stored totals; only the months it touches
     are rewritten.  No streaming state is kept, so late rows of any age
     update their day, and the batch id guards against double counting on
     replay.
@@ -74,7 +84,8 @@ def usage_daily_totals(spark: SparkSession, source: StreamSource, target: Target
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         merge_sums(batch.sparkSession, _partial_totals(batch, keys), target, table, keys,
-                   TOTAL_COLUMNS + ("RecordCount",), batch_id, by_month("UsageDate"))
+                   TOTAL_COLUMNS + ("RecordCount",), batch_id, by_month("UsageDate"),
+                   stream_id(batch.sparkSession, checkpoint))
 
     return drain(clean_usage(source.read(spark)).writeStream
                  .foreachBatch(apply)
@@ -106,7 +117,7 @@ def usage_dedup(spark: SparkSession, source: StreamSource, target: Target, table
     copies within each task before the shuffle, so a group of re-sent copies
     holding a large share of the rows does not load one task, and the
     streaming state holds one small entry per distinct row.  Emitted rows go
-    to the partition of their batch id, which a replayed batch rewrites with
+    to the partition of their stream and batch id, which a replayed batch rewrites with
     the same rows.
     """
     ensure_namespace(spark, target)
@@ -117,7 +128,7 @@ def usage_dedup(spark: SparkSession, source: StreamSource, target: Target, table
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         new = (batch.filter(F.col("__first") == F.col("__last")).select(*columns)
-               .withColumn(EMITTED_IN, F.lit(batch_id).cast("long")))
+               .withColumn(EMITTED_IN, F.lit(f"{stream_id(batch.sparkSession, checkpoint)}-{batch_id}")))
         replace_partition(batch.sparkSession, new, target, table, EMITTED_IN)
 
     return drain(seen.writeStream.outputMode("update")
@@ -128,9 +139,13 @@ def usage_dedup(spark: SparkSession, source: StreamSource, target: Target, table
 
 
 def read_distinct(spark: SparkSession, target: Target, table: str) -> DataFrame:
-    """The emitted distinct rows, without the batch column."""
+    """The emitted distinct rows, without the batch column.
+
+    A stream begun with a new checkpoint does not know what earlier ones
+    emitted, so repeats between streams are removed here.
+    """
     spark.catalog.refreshTable(target.table(table))
-    return spark.table(target.table(table)).drop(EMITTED_IN)
+    return spark.table(target.table(table)).drop(EMITTED_IN).distinct()
 
 
 def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, table: str,
@@ -149,6 +164,7 @@ def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, ta
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
+        stream = stream_id(session, checkpoint)
         partial = batch.groupBy(*keys).agg(F.sum("RoamingCharges").alias("RoamingCharges"),
                                            F.count(F.lit(1)).alias("RecordCount"))
         name, log = target.table(table), target.table(alert_log)
@@ -160,7 +176,7 @@ def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, ta
                             "left_semi")
                       .select(*keys, F.col("RoamingCharges").alias("before"), LAST_BATCH))
             partial_state = partial.join(stored, list(keys), "left")
-            applied = F.coalesce(F.col(LAST_BATCH) >= F.lit(batch_id), F.lit(False))
+            applied = batch_applied(F.col(LAST_BATCH), stream, batch_id)
             after = F.when(applied, F.col("before")).otherwise(
                 F.when(F.col("before").isNull(), F.col("RoamingCharges"))
                 .when(F.col("RoamingCharges").isNull(), F.col("before"))
@@ -175,7 +191,7 @@ def roaming_alerts(spark: SparkSession, source: StreamSource, target: Target, ta
         (alerts.write.mode("append").format("parquet")
          .option("path", target.path(alert_log)).saveAsTable(log))
         merge_sums(session, partial, target, table, keys, ("RoamingCharges", "RecordCount"),
-                   batch_id, by_month("UsageDate"))
+                   batch_id, by_month("UsageDate"), stream)
 
     return drain(clean_usage(source.read(spark)).writeStream
                  .foreachBatch(apply)

@@ -144,3 +144,12 @@ def test_shuffle_partition_sizing():
     assert shuffle_partitions_for(10 * 1024**2) == 200
     assert shuffle_partitions_for(1024**4) == 4096
     assert shuffle_partitions_for(100 * 1024**5) == 100_000
+
+
+def test_merge_leaves_other_buckets_alone_when_the_session_overwrites_statically(spark, tmp_path):
+    target = Target(f"m_{uuid.uuid4().hex[:8]}", str(tmp_path / "wh"))
+    rows = raw(spark, "billing", *[{"BillingID": i, "LastModified": T0} for i in range(40)])
+    upsert_latest(spark, rows, target, "bills", "BillingID", buckets=8)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    late = raw(spark, "billing", {"BillingID": 3, "LastModified": T2})
+    assert upsert_latest(spark, late, target, "bills", "BillingID").count() == 40

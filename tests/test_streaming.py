@@ -9,13 +9,14 @@ import time
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from cellwise.operators.versions import exact_dedup, latest_versions
 from cellwise.plans.merge import merge_sums
 from cellwise.plans.tables import Target
 from cellwise.streaming import billing, tickets, usage
-from cellwise.streaming.common import StreamSource
+from cellwise.streaming.common import StreamSource, stream_id
 from tests.rows import RAW_SCHEMAS, raw
 
 U = "usage_data"
@@ -75,10 +76,45 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     part = F.trunc(F.col("UsageDate"), "month")
     batch = spark.createDataFrame([(1, dt.date(2024, 3, 1), Decimal("5.00"), 2)],
                                   "CustomerID bigint, UsageDate date, RoamingCharges decimal(20,2), RecordCount bigint")
-    for batch_id in (0, 1, 1):
-        merge_sums(spark, batch, target, "sums", keys, ("RoamingCharges", "RecordCount"), batch_id, part)
+    # A second stream counts its batches from 0 again; its rows are new all the same.
+    for stream, batch_id in (("a", 0), ("a", 1), ("a", 1), ("b", 0), ("a", 1), ("b", 0)):
+        merge_sums(spark, batch, target, "sums", keys, ("RoamingCharges", "RecordCount"), batch_id, part, stream)
     r = spark.table(target.table("sums")).first()
-    assert (r.RoamingCharges, r.RecordCount) == (Decimal("10.00"), 4)
+    assert (r.RoamingCharges, r.RecordCount) == (Decimal("15.00"), 6)
+
+
+def test_new_checkpoint_adds_to_existing_tables(spark, tmp_path):
+    target = _target(tmp_path, "second_stream")
+    t0 = dt.datetime(2024, 1, 1)
+    for n in (1, 2):
+        for table, row in ((U, {"UsageID": n, "RoamingCharges": Decimal("30.00")}),
+                           ("service_tickets", {"TicketID": n, "Status": "Open", "Priority": "High",
+                                                "LastModified": t0})):
+            landing = str(tmp_path / f"landing-{table}-{n}")
+            os.makedirs(landing)
+            _land(spark, landing, "a0", raw(spark, table, row))
+            source, checkpoint = _source(spark, landing, table), str(tmp_path / f"checkpoint-{table}-{n}")
+            if table == U:
+                usage.usage_daily_totals(spark, source, target, "totals", checkpoint + "-totals")
+                usage.roaming_alerts(spark, source, target, "roam", "alerts", checkpoint + "-alerts")
+            else:
+                tickets.ticket_backlog(spark, source, target, "cur", "backlog", checkpoint, buckets=4)
+    assert usage.read_totals(spark, target, "totals").agg(F.sum("RecordCount")).first()[0] == 2
+    assert usage.read_alerts(spark, target, "roam").first().RoamingCharges == Decimal("60.00")
+    assert tickets.read_backlog(spark, target, "backlog").first().OpenTickets == 2
+
+
+def test_bronze_stream_refuses_a_table_written_otherwise(spark, tmp_path):
+    from cellwise.plans.tables import materialize_table
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    target = _target(tmp_path, "landed")
+    rows = raw(spark, U, {"UsageID": 1})
+    materialize_table(spark, rows, target, "bronze")
+    _land(spark, landing, "a0", rows)
+    with pytest.raises(ValueError):
+        usage.usage_to_bronze(spark, _source(spark, landing, U), target, "bronze", str(tmp_path / "c"), "label")
+    assert spark.read.parquet(target.path("bronze")).count() == 1
 
 
 def test_dedup_stream_emits_each_distinct_row_once(spark, tmp_path):
@@ -187,8 +223,8 @@ def test_backlog_change_replay_is_not_applied_twice(spark, tmp_path):
     tickets.ticket_backlog(spark, _source(spark, landing, "service_tickets"), target, "cur", "backlog",
                            ckpt, buckets=4)
     changes = spark.table(target.table("backlog_changes"))
-    # Re-running batch 0's logic (as after a failure) must not log it again.
-    assert tickets._logged(spark, target.table("backlog_changes"), 0)
+    name = f"{stream_id(spark, ckpt)}-0"
+    assert tickets._logged(spark, target.table("backlog_changes"), name)
     assert changes.count() == 1
     got = {(r.Priority, r.OpenTickets, r.ClosedTickets) for r in tickets.read_backlog(spark, target, "backlog").collect()}
     assert got == {("High", 5, 5)}
@@ -197,7 +233,7 @@ def test_backlog_change_replay_is_not_applied_twice(spark, tmp_path):
 def test_dedup_batch_output_is_replaced_on_replay(spark, tmp_path):
     from cellwise.plans.merge import replace_partition
     target = _target(tmp_path, "dedup_replay")
-    rows = raw(spark, U, {"UsageID": 1}, {"UsageID": 2}).withColumn(usage.EMITTED_IN, F.lit(7).cast("long"))
+    rows = raw(spark, U, {"UsageID": 1}, {"UsageID": 2}).withColumn(usage.EMITTED_IN, F.lit("stream-7"))
     for _ in range(2):
         replace_partition(spark, rows, target, "emitted", usage.EMITTED_IN)
     assert usage.read_distinct(spark, target, "emitted").count() == 2

@@ -259,12 +259,6 @@ DERIVED_FROM: dict[str, tuple[str, str] | None] = {
 }
 
 
-def silver_schema(source: str) -> list[tuple[str, str]]:
-    """(column, type) pairs of a silver table, lineage columns included."""
-    text = SILVER_TYPES[source] + ", " + LINEAGE_TYPES
-    return [tuple(part.strip().split(" ", 1)) for part in text.split(", ")]
-
-
 def source_columns_read(source: str) -> list[tuple[str, str]]:
     """Source columns a cleanser reads, with the type each is converted to."""
     out = []

@@ -28,11 +28,6 @@ class Target:
         return f"{self.location.rstrip('/')}/{name}"
 
 
-def default_target(spark: SparkSession, namespace: str = "cellwise") -> Target:
-    """A target inside the shared scratch folder of the session."""
-    return Target(namespace, f"{shared_scratch(spark)}/warehouse/{namespace}")
-
-
 def ensure_namespace(spark: SparkSession, target: Target) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {target.namespace} LOCATION '{target.location}'")
 
@@ -71,7 +66,3 @@ def table_properties(spark: SparkSession, name: str) -> dict[str, str]:
     """Properties of a stored table (read from the catalog, not the data)."""
     rows = spark.sql(f"SHOW TBLPROPERTIES {name}").collect()
     return {r["key"]: r["value"] for r in rows}
-
-
-def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)

@@ -67,11 +67,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh path under the shared scratch folder for one run's staging."""
-    return "/".join([shared_scratch(spark), *parts, uuid.uuid4().hex])
-
-
 def shuffle_partitions_for(input_bytes: int, partition_bytes: int = 256 * 1024 * 1024,
                            minimum: int = 200, maximum: int = 100_000) -> int:
     """A ``spark.sql.shuffle.partitions`` value for a run reading ``input_bytes``.

@@ -17,6 +17,7 @@ session time zone to UTC before it builds its plan.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 import hashlib
 import os
@@ -26,15 +27,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.functions.lineage import stamp_lineage
-from cellwise.operators import marts, profiling, reports, rollups, versions
+from cellwise.operators import assurance, marts, profiling, reports, rollups, versions
 from cellwise.operators.cleansers import CLEANSERS, cleanser
+from cellwise.operators.linked_accounts import linked_accounts as link_accounts
+from cellwise.operators.nearest_tower import coverage_by_distance as nearest_towers
 from cellwise.operators.quality import expectation_counts, rejected_rows as rejected
 from cellwise.plans import refresh
 from cellwise.plans.merge import merge_history, upsert_latest
 from cellwise.plans.tables import Target, materialize_table
 from cellwise.session import shared_scratch
 from cellwise.settings import RunParams
-from cellwise.sources.descriptors import SOURCES, descriptor
+from cellwise.sources.descriptors import PAYMENTS, SOURCES, descriptor
 from cellwise.sources.files import read_source, read_sources
 
 DEFAULT = RunParams()
@@ -97,22 +100,14 @@ def silver_all(spark: SparkSession, source_dir: str,
 
 
 def _current(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    return versions.latest_versions(read_source(spark, source_dir, name),
-                                    descriptor(name).primary_key)
+    """The latest version of each key, for reports: only the columns they use are read."""
+    return versions.current_values(read_source(spark, source_dir, name), descriptor(name).primary_key)
 
 
 def current_silver(spark: SparkSession, source_dir: str, name: str,
                    params: RunParams = DEFAULT) -> DataFrame:
-    """The latest version of each key, cleaned by the table's cleanser, for reports.
-
-    No report reads ticket descriptions, by far the widest column, so they
-    are left out (NULL) before versions are compared.
-    """
-    rows = read_source(spark, source_dir, name)
-    unread = [f for f in rows.schema if f.name == "Description"]
-    latest = versions.latest_versions(rows.drop(*[f.name for f in unread]), descriptor(name).primary_key)
-    return cleanser(name).clean(latest.withColumns({f.name: F.lit(None).cast(f.dataType) for f in unread}),
-                                params.as_of)
+    """The latest version of each key, cleaned by the table's cleanser, for reports."""
+    return cleanser(name).clean(_current(spark, source_dir, name), params.as_of)
 
 
 # ------------------------------------------------------------------- silver
@@ -616,3 +611,91 @@ def ticket_reopen_rate(spark, source_dir):
 def line_status_transitions(spark, source_dir):
     """Subscription lines moving between statuses, per month."""
     return reports.line_status_transitions(read_source(spark, source_dir, "subscriptions"))
+
+
+# -------------------------------------------------------- revenue assurance
+
+FIRST_MONTH = dt.date(2023, 1, 1)       # when the operator's activity begins
+
+
+@_in_utc
+def payment_reconciliation(spark, source_dir):
+    """Money received per bill against the amount booked; payments without a bill id are set aside."""
+    target = target_for(spark, source_dir)
+    refresh.land_bronze(spark, _file_reader(spark, source_dir), target, DEFAULT, (PAYMENTS,))
+    payments = spark.table(target.table(PAYMENTS.bronze_table))
+    materialize_table(spark, assurance.single_payments(payments.filter("BillingID IS NULL")), target,
+                      "unassigned_payments", "Quarantine: payments that name no bill", {"quality": "quarantine"})
+    return assurance.payment_reconciliation(payments, _current(spark, source_dir, "billing"))
+
+
+@_in_utc
+def collection_speed(spark, source_dir):
+    """Days to pay and amounts collected within 30, 60 and 90 days, per billing month."""
+    return assurance.collection_speed(read_source(spark, source_dir, "payments"),
+                                      _current(spark, source_dir, "billing"), DEFAULT.as_of)
+
+
+@_in_utc
+def customer_lifetime_billing(spark, source_dir):
+    """Billed, collected and outstanding totals per customer, each bill once."""
+    return assurance.customer_lifetime_billing(_current(spark, source_dir, "customers"),
+                                               current_silver(spark, source_dir, "billing"), DEFAULT.as_of)
+
+
+@_in_utc
+def unbilled_usage(spark, source_dir):
+    """Lines used in a month without a bill, with the plan price at stake."""
+    return assurance.unbilled_usage(read_source(spark, source_dir, "usage_data"),
+                                    _current(spark, source_dir, "billing"),
+                                    _current(spark, source_dir, "subscriptions"),
+                                    read_source(spark, source_dir, "plans"))
+
+
+@_in_utc
+def recurring_revenue_movement(spark, source_dir):
+    """Monthly recurring revenue with what new lines added and ended lines took away."""
+    return assurance.recurring_revenue_movement(_current(spark, source_dir, "subscriptions"),
+                                                read_source(spark, source_dir, "plans"), FIRST_MONTH, DEFAULT.as_of)
+
+
+@_in_utc
+def best_plan_per_line(spark, source_dir):
+    """The cheapest plan that would have covered each active line's last three months."""
+    return assurance.best_plan_per_line(_current(spark, source_dir, "subscriptions"), usage_dedup(spark, source_dir),
+                                        read_source(spark, source_dir, "plans"), DEFAULT.as_of)
+
+
+# --------------------------------------------------- accounts, towers, feeds
+
+@_in_utc
+def linked_accounts(spark, source_dir):
+    """Groups of accounts that share an e-mail address, phone number or handset."""
+    return link_accounts(read_source(spark, source_dir, "customers"),
+                         read_source(spark, source_dir, "device_inventory"))
+
+
+@_in_utc
+def coverage_by_distance(spark, source_dir):
+    """Each located customer's nearest operating tower and nearest 5G tower."""
+    return nearest_towers(read_source(spark, source_dir, "customer_locations"),
+                          read_source(spark, source_dir, "network_towers"))
+
+
+@_in_utc
+def usage_lateness(spark, source_dir):
+    """How many days after their date usage records arrive, per month."""
+    return reports.usage_lateness(read_source(spark, source_dir, "usage_data"),
+                                  read_source(spark, source_dir, "usage_arrivals"))
+
+
+@_in_utc
+def churn_propensity_by_segment(spark, source_dir):
+    """Learned churn probability, actual inactivity and rule-based risk per price segment and city."""
+    s = _current_inputs(spark, source_dir)
+    by_rules = marts.customer_churn_rollup(s["customers"], s["subscriptions"], s["plans"], s["billing"],
+                                           s["device_inventory"], s["usage_data"], s["service_tickets"],
+                                           DEFAULT.as_of)
+    return reports.churn_propensity_by_segment(
+        churn_propensity_model(spark, source_dir), _current(spark, source_dir, "customers"),
+        _current(spark, source_dir, "subscriptions"), read_source(spark, source_dir, "plans"), by_rules)

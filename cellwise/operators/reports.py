@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellwise.operators.marts import sla_limit_hours, met_sla
+from cellwise.operators.marts import met_sla, price_segment, sla_limit_hours
 
 
 # ------------------------------------------------------------- over the marts
@@ -287,3 +287,45 @@ def line_status_transitions(subscriptions: DataFrame) -> DataFrame:
     return (changes.groupBy(F.trunc(F.to_date("LastModified"), "month").alias("ChangeMonth"),
                             "FromStatus", F.col("Status").alias("ToStatus"))
             .agg(F.count(F.lit(1)).alias("Lines")))
+
+
+# ------------------------------------------------------------- late arrivals
+
+def usage_lateness(usage: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Records per month of use and days until their first arrival.
+
+    A record that was re-sent or corrected counts once, by its earliest date
+    and its first arrival.  ``ShareArrived`` is the share of the month's
+    records that had arrived by then.
+    """
+    dated = usage.filter("UsageID IS NOT NULL").groupBy("UsageID").agg(F.min("UsageDate").alias("used"))
+    came = arrivals.filter("UsageID IS NOT NULL").groupBy("UsageID").agg(F.min("ArrivedAt").alias("arrived"))
+    late = F.greatest(F.datediff(F.to_date("arrived"), "used"), F.lit(0))
+    counted = (dated.join(came, "UsageID").groupBy(F.trunc("used", "month").alias("UsageMonth"), late.alias("DaysLate"))
+               .agg(F.count(F.lit(1)).alias("Records")))
+    month = Window.partitionBy("UsageMonth")
+    return counted.select("UsageMonth", "DaysLate", "Records",
+                          (F.sum("Records").over(month.orderBy("DaysLate")) / F.sum("Records").over(month))
+                          .alias("ShareArrived"))
+
+
+# --------------------------------------------------------------- churn model
+
+def churn_propensity_by_segment(scores: DataFrame, customers: DataFrame, lines: DataFrame, plans: DataFrame,
+                                by_rules: DataFrame) -> DataFrame:
+    """The churn model's mean probability beside actual inactivity and the rules' verdict.
+
+    Customers are grouped by city and by the price segment of their dearest
+    active line.  ``by_rules`` has each customer's worst rule-based category;
+    customers it lacks don't count in ``RuleHighShare``.
+    """
+    prices = plans.filter("PlanID IS NOT NULL").groupBy("PlanID").agg(F.max("MonthlyPrice").alias("MonthlyPrice"))
+    dearest = (lines.filter("Status = 'Active'").join(prices, "PlanID").groupBy("CustomerID")
+               .agg(F.max("MonthlyPrice").alias("MonthlyPrice")))
+    risk = by_rules.select("CustomerID", F.col("WorstChurnRiskCategory").isin("Critical", "High").alias("risky"))
+    return (scores.join(customers.select("CustomerID", "City", "AccountStatus"), "CustomerID")
+            .join(dearest, "CustomerID", "left").join(risk, "CustomerID", "left")
+            .groupBy(price_segment().alias("CustomerSegment"), "City")
+            .agg(F.count(F.lit(1)).alias("Customers"), F.mean("ChurnProbability").alias("MeanChurnProbability"),
+                 F.mean((F.col("AccountStatus") == "Inactive").cast("int")).alias("InactiveShare"),
+                 F.mean(F.col("risky").cast("int")).alias("RuleHighShare")))

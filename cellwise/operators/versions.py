@@ -29,6 +29,18 @@ def latest_versions(df: DataFrame, key: str, version: str = VERSION) -> DataFram
                            for c in df.columns])
 
 
+def current_values(df: DataFrame, key: str, version: str = VERSION) -> DataFrame:
+    """The same rows as ``latest_versions``, column by column, for reports.
+
+    Each column is an aggregate of its own, so those a report never uses drop
+    out of the plan and of the scan.  Rows equal in key and version must be
+    copies, as the versioned sources promise.
+    """
+    latest = [F.max(version).alias(version) if c == version else F.max_by(c, version).alias(c)
+              for c in df.columns if c != key]
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(*latest).select(*df.columns)
+
+
 def merge_latest(stored: DataFrame | None, incoming: DataFrame, key: str,
                  version: str = VERSION) -> DataFrame:
     """The current state after merging ``incoming`` versions into ``stored``.

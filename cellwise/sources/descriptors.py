@@ -15,7 +15,7 @@ class SourceDescriptor:
     dataset: str         # dataset name used in quality metrics
     source_table: str    # qualified name at the source database
     bronze_table: str
-    silver_table: str
+    silver_table: str | None    # None: landed only
     primary_key: str
     description: str
 
@@ -52,6 +52,10 @@ SOURCES: tuple[SourceDescriptor, ...] = (
                      "Cell sites with their place, range and state"),
 )
 
+# Landed with the reports that need it, not by the nightly refresh.
+PAYMENTS = SourceDescriptor("payments", "Payments", "dbo.Payments", "payments_bronze", None, "PaymentID",
+                            "Money received for bills, as the payment provider reports it")
+
 _BY_NAME = {d.name: d for d in SOURCES}
 
 

@@ -10,7 +10,8 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ("customers", "plans", "subscriptions", "billing", "usage_data",
-                 "service_tickets", "device_inventory", "network_towers")
+                 "service_tickets", "device_inventory", "network_towers", "payments", "usage_arrivals",
+                 "customer_locations")
 
 
 def duck(source_dir: str):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 import zipfile
 from collections.abc import Callable, Sequence
 from functools import lru_cache
@@ -15,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellwise.session import shared_scratch
+from cellwise.plans.scratch import scratch_folder, stored
 
 
 MAX_FILTER_BITS = 1 << 28
@@ -25,22 +24,6 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir.rstrip('/')}/{name}.parquet")
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder name for one run under the cluster's shared scratch folder."""
-    return f"{shared_scratch(spark)}/llm/{label}-{uuid.uuid4().hex}"
-
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back.
-
-    Later steps then start from files that survive lost executors instead of
-    recomputing everything before them.
-    """
-    path = scratch_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def quoted(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 

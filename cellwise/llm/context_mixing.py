@@ -2,9 +2,9 @@
 
 Every byte is predicted bit by bit. Six predictors look up how often the bit was
 0 or 1 after the last 0 to 4 bytes, and after the beginning of the present word,
-in tables addressed by a hash of the context. Their log-odds are added with weights; which set of weights applies depends on
-the longest context seen before and on the bit's place in the byte. While a
-text is read, the sum is refined: several strengths of the mixed log-odds
+in tables addressed by a hash of the context. Their log-odds are added with
+weights; which set of weights applies depends on the bit's place in the byte
+and on what the word so far and the last four bytes tell. While a text is read, the sum is refined: several strengths of the mixed log-odds
 compete, and each is believed as far as it has predicted the text so far.
 
 The tables come from counts over all training text, which Spark gathers and adds
@@ -29,13 +29,13 @@ from cellwise.llm.tally import Tally
 
 ORDERS = 6                                # 0 to 4 bytes, then the word so far
 TABLE_BITS = (9, 17, 19, 20, 21, 23)      # slots of each order's table, as powers of two
-GATES = 8 * ORDERS
+GATES = 8 * 6                             # sets of weights
 FREQUENT_GRAMS = 1 << 20                  # byte grams whose probability is computed beforehand
 GRAMS_PER_TASK = 250_000
 FREQUENT_WORDS = 1 << 18                  # words whose counts go to every task; the others are joined
 STRENGTHS = np.array([0.5, 0.75, 1.0, 1.25], dtype=np.float32)
 PASSES = 3
-_PRIOR = np.float32(0.4)
+_PRIOR = np.float32(0.04)
 _CHUNK = 1 << 11                          # grams mixed at a time, few enough for the processor's cache
 _SLICE = 1 << 20
 _FLUSH = 4_000_000
@@ -48,8 +48,11 @@ _IS_GAP = np.isin(np.arange(256), list(b"\0 \t\n\v\f\r"))
 
 
 def plain_bytes(text: str | None) -> bytes:
-    """UTF-8 with A-Z in lower case."""
-    return (text or "").encode("utf-8", "surrogatepass").lower()
+    """The words in UTF-8, A-Z in lower case, with one space between them.
+
+    How a text is laid out in lines and blanks therefore has no part in its probability.
+    """
+    return b" ".join((text or "").encode("utf-8", "surrogatepass").lower().split())
 
 
 def word_hashes(raw: bytes) -> np.ndarray:
@@ -192,7 +195,7 @@ class MixingModel:
         """Natural log of the last byte's probability after its context, for each strength."""
         slots, bits = bit_slots(grams)
         odds = self.odds[slots].astype(np.float32)
-        mixed = np.einsum("bgo,bgo->bg", odds, self.weights[_gates(odds != 0)])
+        mixed = np.einsum("bgo,bgo->bg", odds, self.weights[_gates(odds)])
         against = np.clip(np.where(bits == 1, -mixed, mixed), -60, 60)
         return -np.stack([np.log1p(np.exp(against * strength)).sum(axis=0) for strength in STRENGTHS], axis=1)
 
@@ -202,12 +205,15 @@ def log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return np.log((ones + _PRIOR) / (zeros + _PRIOR), dtype=np.float32)
 
 
-def _gates(known: np.ndarray) -> np.ndarray:
-    """The set of weights for each bit: its place in the byte and the last predictor that knows its context."""
-    longest = np.zeros(known.shape[:2], dtype=np.uint8)
-    for order in range(1, ORDERS):
-        longest[known[..., order]] = order
-    return longest + np.arange(0, GATES, ORDERS, dtype=np.uint8)[:, None]
+def _gates(odds: np.ndarray) -> np.ndarray:
+    """The set of weights for each bit.
+
+    It depends on the bit's place in the byte, on how sure the word so far makes
+    it, and on whether the last four bytes were seen before.
+    """
+    sure = np.abs(odds[..., -1])
+    state = (sure > 1).astype(np.uint8) + (sure > 4) + np.uint8(3) * (odds[..., -2] != 0)
+    return state + np.arange(0, GATES, GATES // 8, dtype=np.uint8)[:, None]
 
 
 def _newton_sums(tables: np.ndarray, weights: np.ndarray, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
@@ -219,7 +225,7 @@ def _newton_sums(tables: np.ndarray, weights: np.ndarray, grams: np.ndarray, tim
         # The bit itself is taken out, as if it were still to come.
         odds = log_odds(np.maximum(zeros[slots] - (1 - bits)[..., None].astype(np.float32), 0),
                         np.maximum(ones[slots] - bits[..., None].astype(np.float32), 0))
-        gates = _gates(odds != 0)
+        gates = _gates(odds)
         guess = 1 / (1 + np.exp(-np.clip(np.einsum("bgo,bgo->bg", odds, weights[gates]), -30, 30)))
         count = times[start:start + _CHUNK].astype(np.float32)
         slope, bend = (count * (bits - guess)).ravel(), (count * guess * (1 - guess)).ravel()

@@ -11,7 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from cellwise.llm import components, cover_tree, jobs, near_duplicates, url_rules, warc_archive
+from cellwise.llm import cover_tree, jobs, near_duplicates, url_rules, warc_archive
+from cellwise.operators import components
 
 
 def table(spark, folder, name):

@@ -58,14 +58,18 @@ def nearest_tower(customers: DataFrame, towers: DataFrame) -> DataFrame:
         cubes = towers.groupBy(outer.alias("cube"), _cube(bits).alias("inner")).agg(
             *[F.min(a).alias(f"{a}0") for a in AXES], *[F.max(a).alias(f"{a}1") for a in AXES])
         if bits == CUBE_BITS[0]:
-            cubes = F.broadcast(cubes)      # at most 512 cubes
+            # At most 512 cubes: every customer starts from a list of them.
+            listed = cubes.agg(F.collect_list(F.struct(*cubes.columns))).scalar()
+            paired = open_cubes.drop("cube").withColumn("cubes", listed).select("CustomerID", *AXES, F.inline("cubes"))
+        else:
+            paired = open_cubes.join(cubes, "cube")
         near = _total(F.pow(F.greatest(F.col(f"{a}0") - F.col(a), F.col(a) - F.col(f"{a}1"), F.lit(0.0)), 2)
                       for a in AXES)
         far = _total(F.pow(F.greatest(F.abs(F.col(a) - F.col(f"{a}0")), F.abs(F.col(a) - F.col(f"{a}1"))), 2)
                      for a in AXES)
         bound = F.min("far").over(Window.partitionBy("CustomerID"))
-        open_cubes = (open_cubes.join(cubes, "cube").select("CustomerID", *AXES, F.col("inner").alias("cube"),
-                                                            near.alias("near"), far.alias("far"))
+        open_cubes = (paired.select("CustomerID", *AXES, F.col("inner").alias("cube"), near.alias("near"),
+                                    far.alias("far"))
                       .withColumn("bound", bound)
                       # The margin (20 cm) keeps towers that only rounding sets apart.
                       .filter(F.col("near") <= F.col("bound") * (1 + 1e-9) + 1e-15)

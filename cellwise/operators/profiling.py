@@ -89,22 +89,27 @@ def duplicate_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
-    """Rows, NULLs and exact distinct non-NULL values of every column of one table."""
-    cols = df.columns
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count(F.col(c)).alias(f"nn{i}"))
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-    counted = df.agg(*aggs)
-    stacked = ", ".join(f"'{c}', nn{i}, d{i}" for i, c in enumerate(cols))
-    return (counted
-            .selectExpr("__rows", f"stack({len(cols)}, {stacked}) AS (column_name, nonnull, distinct_values)")
-            .select(F.lit(name).alias("table_name"), "column_name",
-                    F.col("__rows").cast("bigint").alias("Rows"),
-                    (F.col("__rows") - F.col("nonnull")).cast("bigint").alias("Nulls"),
-                    F.col("distinct_values").cast("bigint").alias("DistinctValues"),
-                    F.expr("CASE WHEN __rows = 0 THEN NULL ELSE "
-                           "CAST(__rows - nonnull AS DOUBLE) / __rows END").alias("NullFraction")))
+    """Rows, NULLs and exact distinct non-NULL values of every column of one table.
+
+    Each row becomes one narrow (column, value) pair per column.  Equal pairs
+    are counted where they are read, so a value that most rows share is
+    shuffled once per task, and no row is shuffled whole.
+    """
+    def text(field: T.StructField) -> F.Column:
+        value = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0.0)      # makes -0.0 and 0.0 one value
+        return value.cast("string")
+
+    values = df.select(F.posexplode(F.array(*[text(f) for f in df.schema])).alias("place", "value"))
+    counted = (values.groupBy("place", "value").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("place").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")))
+                                     .alias("nulls"), F.count("value").alias("distinct_values")))
+    columns = df.sparkSession.createDataFrame(list(enumerate(df.columns)), "place int, column_name string")
+    filled = columns.join(counted, "place", "left").na.fill(0, ["rows", "nulls", "distinct_values"])
+    return filled.select(F.lit(name).alias("table_name"), "column_name", F.col("rows").alias("Rows"),
+                         F.col("nulls").alias("Nulls"), F.col("distinct_values").alias("DistinctValues"),
+                         F.expr("CAST(nulls AS DOUBLE) / NULLIF(rows, 0)").alias("NullFraction"))
 
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

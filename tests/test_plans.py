@@ -15,7 +15,8 @@ LAZY_JOBS = [
     "expectation_metrics", "lineage_stamp", "approx_active_customers_by_city",
     "approx_resolution_quantiles", "approx_heavy_usage_customers",
     "customer_churn_rollup", "payment_method_mix_by_month", "plan_overage_summary",
-    "ticket_reopen_rate", "line_status_transitions",
+    "ticket_reopen_rate", "line_status_transitions", "collection_speed", "customer_lifetime_billing",
+    "unbilled_usage", "recurring_revenue_movement", "best_plan_per_line", "coverage_by_distance", "usage_lateness",
 ]
 MARTS = ["customer_360", "churn_risk_analysis", "revenue_analytics", "usage_analytics",
          "network_coverage_analysis", "device_lifecycle_management", "support_metrics"]
@@ -47,7 +48,7 @@ def test_every_job_is_listed_here_or_stores_a_table():
               "network_towers_silver", "customers_current", "subscriptions_current", "billing_current",
               "tickets_current", "customer_history", "rejected_rows", "bronze_ingest", "silver_refresh",
               "gold_refresh", "full_refresh", "schema_conformance", "churn_propensity_model",
-              "resolution_time_model"}
+              "resolution_time_model", "churn_propensity_by_segment", "linked_accounts", "payment_reconciliation"}
     names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
              if f.__module__ == jobs.__name__ and not n.startswith("_")
              and list(inspect.signature(f).parameters) == ["spark", "source_dir"]}
@@ -71,3 +72,12 @@ def test_coverage_reads_only_the_customer_columns_it_needs(spark, tiny):
     for line in customer_scans:
         schema = line.split("ReadSchema: ")[1]
         assert "FirstName" not in schema and "Address" not in schema
+
+
+@pytest.mark.parametrize("name,unused", [
+    ("agent_workload", "Description"), ("revenue_by_month", "PaymentMethod"), ("overdue_aging", "PaymentMethod"),
+    ("plan_subscriber_counts", "AutoRenew"), ("customer_profile_current", "Description"),
+    ("customer_lifetime_billing", "Address"),
+])
+def test_current_state_reports_read_only_used_columns(spark, tiny, name, unused):
+    assert unused not in plan_text(getattr(jobs, name)(spark, tiny))

@@ -6,12 +6,14 @@ similar. Inside a band's bucket not every pair is compared: the best-connected
 members serve as hubs, and every member is compared with them on full shingle
 sets. The original of a group of copies shares more bands with the rest than
 any copy does, so hubs link groups of any size with a few comparisons per
-member. Buckets whose members still differ in component get new hubs, until
-small ones are compared in full and larger ones yield no more links.
+member. Buckets whose members still differ in component get new hubs, as long
+as hubs yield links. Whatever is then left uncompared goes through an exact
+filter: similar sets must share one of their rarest shingles.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +25,7 @@ from cellwise.operators.components import connected_components
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 HUBS = 4               # per bucket and round
+MAX_COUNTERS = 1 << 25 # of shingles; with more shingles than that, rare ones are told apart less well
 
 
 def _sketch(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
@@ -51,15 +54,83 @@ def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
                     start, ["id"])
 
 
-def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
+def _hub_pairs(live: DataFrame, turn: int) -> DataFrame:
     """Pairs of the next ``HUBS`` hubs of each bucket with its members of other components, each pair once."""
-    best = Window.partitionBy("key").orderBy(F.desc("weight"), "id")
-    hubs = (members.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= HUBS * (turn + 1))
-            .filter(F.col("rank") > HUBS * turn).select("key", F.col("id").alias("hub"), F.col("component").alias("at")))
-    return (members.join(hubs, "key").filter("component != at")
+    hubs = live.filter(F.col("rank") <= HUBS * (turn + 1)).select(
+        "key", F.col("id").alias("hub"), F.col("component").alias("at"))
+    return (live.join(hubs, "key").filter("component != at")
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
 
+def _uncompared(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Members that have not been hubs in ``turn`` rounds, of buckets where such members differ in component."""
+    labelled = (members.filter((F.col("n") > HUBS * turn + 1) & (F.col("rank") > HUBS * turn))
+                .join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+    apart = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+             .filter("low != high").select("key"))
+    return labelled.join(apart, "key", "left_semi")
+
+
+def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
+    """The shingles of each set of which a similar set must hold one, if another set may have them.
+
+    ``place`` is a shingle's position in its set, rarest first. Shingles are
+    counted in a table of bounded size; where two share a counter they pass for
+    less rare, which costs comparisons but never loses a pair.
+    """
+    total = docs.agg(F.coalesce(F.sum(F.size("shingles")), F.lit(0))).first()[0]
+    size = min(max(1 << (4 * total).bit_length(), 1 << 12), MAX_COUNTERS)
+    words = (docs.select(F.explode("shingles").alias("shingle"))
+             .groupBy(F.col("shingle").bitwiseAND(size - 1).alias("slot"))
+             .agg(F.least(F.count(F.lit(1)), F.lit(255)).alias("n")).groupBy(F.shiftright("slot", 3).alias("place"))
+             .agg(F.expr("bit_or(shiftleft(n, int(slot & 7) * 8))").alias("counts")).toArrow())
+    counters = np.zeros(size >> 3, dtype=np.int64)
+    counters[words.column("place").to_numpy()] = words.column("counts").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(counters.view(np.uint8))
+
+    def start():
+        table = shared.value
+
+        def compute(sets):
+            keys, places = [], []
+            for found in sets:
+                found = found.values.to_numpy()
+                count = table[found & (size - 1)]
+                first = np.lexsort((found, count))[:len(found) - -(-percent * len(found) // 100) + 1]
+                place = np.flatnonzero(count[first] > 1)
+                keys.append(found[first[place]])
+                places.append(place)
+            return [keys, places]
+        return compute
+
+    outputs = T.StructType([T.StructField("keys", T.ArrayType(T.LongType())),
+                            T.StructField("places", T.ArrayType(T.LongType()))])
+    rare = annotate(docs.withColumn("size", F.size("shingles")), ["shingles"], outputs, start,
+                    ["id", "component", "size"])
+    return rare.select("id", "component", "size", F.inline(F.arrays_zip("keys", "places")).alias("shingle", "place"))
+
+
+def _rare_pairs(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of ``live`` documents of different components whose sets may be similar.
+
+    Up to their first common shingle, rarest first, two sets have nothing in
+    common; what follows it must be enough for both.
+    """
+    docs = stored(sets.join(live.select("id", "component").distinct(), "id"), "uncompared")
+    rare = stored(_rare_shingles(docs, percent), "rare")
+    # Members of a shingle's largest component need no comparison with each other.
+    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+               .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("n"))
+               .filter("n > 1").select("shingle", "largest"))
+    rare = stored(rare.join(largest, "shingle"), "rare")
+    one, other = rare.filter("component != largest").alias("one"), rare.alias("other")
+    enough = (F.least(F.expr("one.size - one.place"), F.expr("other.size - other.place")) * (100 + percent)
+              >= F.expr("one.size + other.size") * percent)
+    once = F.expr("one.component != other.component and (other.component = other.largest or one.id > other.id)")
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & once & enough)
+            .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
+
+
 def _similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -90,7 +161,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                                        F.count(F.lit(1)).alias("n")).filter("low != high").select("key", "n")
     members = stored(banded.join(shared, "key"), "buckets")
     weight = members.groupBy("id").agg(F.sum("n").alias("weight"))
-    members = stored(members.join(weight, "id"), "buckets")
+    best = Window.partitionBy("key").orderBy(F.desc("weight"), "id")
+    members = stored(members.join(weight, "id").withColumn("rank", F.row_number().over(best)).drop("weight"), "buckets")
 
     texts = likely_members(docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")), "id",
                            members.select("id").distinct())
@@ -102,21 +174,19 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same_id = linkable.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("id")
     links = links.join(same_id, F.col("a") == F.col("id"), "left_semi").distinct()
 
-    live, turn = members.withColumn("component", F.col("id")), 0
-    while True:
+    components = connected_components(links)
+    live, turn, news = members.withColumn("component", F.col("id")), 0, True
+    while news:
         found = stored(_similar_pairs(_hub_pairs(live, turn), sets, percent), "links")
         news = not found.isEmpty()
-        if news or turn == 0:
+        if news:
             links = links.unionByName(found)
             components = connected_components(links)
         turn += 1
-        if not news:
-            break
-        labelled = (members.filter(F.col("n") > HUBS * turn + 1).join(components, "id", "left")
-                    .withColumn("component", F.coalesce("component", "id")))
-        apart = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                 .filter("low != high").select("key"))
-        live = stored(labelled.join(apart, "key", "left_semi"), "live")
+        live = stored(_uncompared(members, components, turn), "live")
+    if not live.isEmpty():
+        found = stored(_similar_pairs(_rare_pairs(live, sets, percent), sets, percent), "links")
+        components = connected_components(links.unionByName(found))
 
     named = classes.join(components, F.col("first") == F.col("id"), "left").select(
         "f1", "f2", F.coalesce("component", "first").alias("component"))

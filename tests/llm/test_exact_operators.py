@@ -84,6 +84,17 @@ def test_near_duplicates_odd_rows(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_inside_a_family_of_templates(spark):
+    """Any two of 80 texts are 79% alike; ten pairs share three words more and reach 80%."""
+    template = [f"common{i}" for i in range(268)]
+    rows = []
+    for i in range(80):
+        extra = [f"pair{i // 2}x{j}" if 40 <= i < 60 else f"own{i}x{j}" for j in range(3)]
+        rows.append((i, " ".join(template + extra + [f"own{i}x{j}" for j in range(3, 36)])))
+    judged = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in judged} == {i: i - i % 2 if 40 <= i < 60 else i for i in range(80)}
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, 101), (101, 102), (102, 100)] + [(7, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()

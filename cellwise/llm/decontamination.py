@@ -6,6 +6,9 @@ each other (a diagonal is the place in the document less the place in the
 passage). Shared q-grams are therefore counted in overlapping bands of diagonals;
 only bands that reach the bound are aligned, and the alignment decides.
 
+Items are looked for as a whole and in pieces, which are short enough that every
+copied run of ``2 * PIECE`` characters holds one.
+
 Texts are compared as lower-case letters and digits with one space between words,
 so case, punctuation and line breaks do not hide a passage.
 """
@@ -23,7 +26,8 @@ from cellwise.llm.common import annotate, quoted
 
 Q = 8
 EDIT_PERCENT = 8
-MIN_PASSAGE = 48          # shorter items occur by chance
+MIN_PASSAGE = 48          # shorter items must occur word for word
+PIECE = 120               # a copied part of an item is found by pieces of this length
 MAX_PASSAGE = 400         # longer items are looked for in overlapping passages of this length
 BLOCK_CHARS = 4_000_000   # benchmark text sent to the tasks at a time
 _SLICE = 1 << 20          # document characters searched at a time
@@ -51,12 +55,12 @@ def plain_text(text: str | None) -> np.ndarray:
     return signs[:-1] if len(signs) and signs[-1] == _SPACE else signs
 
 
-def qgrams(signs: np.ndarray) -> np.ndarray:
-    """A hash for each run of ``Q`` signs."""
-    size = len(signs) - Q + 1
+def qgrams(signs: np.ndarray, length: int = Q) -> np.ndarray:
+    """A hash for each run of ``length`` signs."""
+    size = len(signs) - length + 1
     total = np.zeros(max(size, 0), dtype=np.uint64)
     if size > 0:
-        for place in range(Q):
+        for place in range(length):
             total *= _BASE
             total += signs[place:size + place]
     return total
@@ -79,19 +83,56 @@ def edits_in_band(passage: np.ndarray, region: np.ndarray, width: int) -> int:
     return int(min(costs.min(), far))
 
 
+def _whole_words(signs: np.ndarray) -> np.ndarray:
+    """The signs with a space at either end, so that every word has one on both sides."""
+    return np.pad(signs, 1, constant_values=_SPACE)
+
+
+class ShortItems:
+    """Items that must occur exactly, as whole words; found by how they begin."""
+
+    def __init__(self):
+        self.items: dict[int, dict[int, list[tuple[int, np.ndarray]]]] = {}
+
+    def add(self, item: int, signs: np.ndarray) -> None:
+        words = _whole_words(signs)
+        length = min(len(words), Q)
+        self.items.setdefault(length, {}).setdefault(int(qgrams(words, length)[0]), []).append((item, words))
+
+    def search(self, signs: np.ndarray) -> set[int]:
+        found = set()
+        for length, begins in self.items.items():
+            grams = qgrams(signs, length)
+            at = np.flatnonzero(np.isin(grams, np.fromiter(begins, dtype=np.uint64, count=len(begins))))
+            order = at[np.argsort(grams[at], kind="stable")]
+            kinds, first = np.unique(grams[order], return_index=True)
+            for kind, places in zip(kinds, np.split(order, first[1:])):
+                for item, words in begins[int(kind)]:
+                    left = places[places + len(words) <= len(signs)]
+                    for offset, sign in enumerate(words):
+                        left = left[signs[left + offset] == sign]
+                    if len(left):
+                        found.add(item)
+        return found
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark items, with the places where they occur."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.passages, self.items = [], []
+        self.passages, self.items, self.short = [], [], ShortItems()
         for item, text in items:
             signs = plain_text(text)
             if len(signs) < MIN_PASSAGE:
+                if len(signs):
+                    self.short.add(item, signs)
                 continue
             last = max(len(signs) - MAX_PASSAGE, 0)
-            for start in sorted({*range(0, last, MAX_PASSAGE // 2), last}):
-                self.passages.append(signs[start:start + MAX_PASSAGE])
-                self.items.append(item)
+            passages = [signs[start:start + MAX_PASSAGE] for start in sorted({*range(0, last, MAX_PASSAGE // 2), last})]
+            if len(signs) >= 2 * PIECE:
+                passages += [signs[start:start + PIECE] for start in range(0, len(signs) - PIECE + 1, PIECE)]
+            self.passages += passages
+            self.items += [item] * len(passages)
         grams = [qgrams(p) for p in self.passages]
         every = np.concatenate([*grams, np.empty(0, dtype=np.uint64)])
         order = np.argsort(every, kind="stable")
@@ -107,15 +148,20 @@ class PassageIndex:
         self.seen[self.grams >> np.uint64(42)] = True
 
     def search(self, text: str | None) -> list[tuple[int, int]]:
-        """Items found in the text, each with the fewest edits, by item id."""
+        """Items found in the text, each with the fewest edits of its longest passage there, by item id."""
         signs = plain_text(text)
-        found: dict[int, int] = {}
+        found: dict[int, tuple[int, int]] = {}
         for start in range(0, len(signs), _SLICE):
             # Slices overlap by more than a passage with all its edits.
             self._search(signs[start:start + _SLICE + 2 * MAX_PASSAGE], found)
-        return sorted(found.items())
-
-    def _search(self, signs: np.ndarray, found: dict[int, int]) -> None:
+        if self.short.items and len(signs):
+            words = _whole_words(signs)
+            for start in range(0, len(words), _SLICE):
+                for item in self.short.search(words[start:start + _SLICE + MAX_PASSAGE]):
+                    found.setdefault(item, (0, 0))
+        return [(item, edits) for item, (_, edits) in sorted(found.items())]
+
+    def _search(self, signs: np.ndarray, found: dict[int, tuple[int, int]]) -> None:
         grams = qgrams(signs)
         at = np.flatnonzero(self.seen[grams >> np.uint64(42)])
         if not len(at) or not len(self.grams):
@@ -135,7 +181,11 @@ class PassageIndex:
             for key in keys[enough]:
                 self._align(signs, int(key >> 32), int(key & 0xFFFFFFFF), shift, found)
 
-    def _align(self, signs: np.ndarray, owner: int, band: int, shift: int, found: dict[int, int]) -> None:
+    def _align(self, signs: np.ndarray, owner: int, band: int, shift: int,
+               found: dict[int, tuple[int, int]]) -> None:
+        item, length = self.items[owner], len(self.passages[owner])
+        if item in found and -found[item][0] > length:
+            return
         edits = int(self.edits[owner])
         step = edits + 1
         low = band * 2 * step - shift * step - MAX_PASSAGE - edits
@@ -148,8 +198,7 @@ class PassageIndex:
             width = 2 * step + 2 * edits
         cost = edits_in_band(passage, region, width)
         if cost <= edits:
-            item = self.items[owner]
-            found[item] = min(cost, found.get(item, cost))
+            found[item] = min((-length, cost), found.get(item, (0, 0)))
 
 
 def benchmark_blocks(benchmark: DataFrame, item_col: str = "item_id", text_col: str = "text") -> list[PassageIndex]:
@@ -169,9 +218,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                item_text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
     """Add ``leaks`` to every row: the benchmark items its text repeats, as (item_id, edits).
 
-    An item counts when the text holds it, or a passage of ``MAX_PASSAGE``
-    characters of a longer item, with at most ``EDIT_PERCENT`` edits per 100
-    characters. Items of under ``MIN_PASSAGE`` characters take no part. NULL and
+    An item counts when the text holds it, or one of its passages of
+    ``MAX_PASSAGE`` or ``PIECE`` characters, with at most ``EDIT_PERCENT`` edits
+    per 100 characters. So every run of ``2 * PIECE`` characters copied from an
+    item is found. Items of under ``MIN_PASSAGE`` characters count when the text
+    holds exactly their words, in order and with none between. NULL and
     empty texts have no leaks. A benchmark larger than a block is searched
     block by block.
     """

@@ -79,6 +79,21 @@ def test_planted_benchmark_passages(spark):
     assert decontamination.find_leaks(docs, items.limit(0)).filter("size(leaks) > 0").count() == 0
 
 
+def test_copied_parts_and_short_benchmark_items():
+    """The texts are random words made up for the test."""
+    words = random.Random(6)
+    line = lambda n: " ".join("".join(words.choices("abcdefghijklmnop", k=words.randint(2, 9))) for _ in range(n))
+    long_item, middle_item = line(200), line(60)
+    index = decontamination.PassageIndex([(1, long_item), (2, middle_item), (3, "Who wrote Qufz?"), (4, "Zyx"), (5, "?!")])
+    for start in range(0, 700, 37):
+        assert index.search(f"{line(30)} {long_item[start:start + 240]} {line(30)}") == [(1, 0)]
+    assert index.search(line(9) + middle_item[60:300]) == [(2, 0)]
+    assert index.search("so: who  wrote QUFZ") == [(3, 0)]
+    assert index.search("who wrote qufzen, zyxt") == []
+    assert index.search("zyx") == [(4, 0)]
+    assert index.search(line(300)) == []
+
+
 def test_licences(spark):
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and "
            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "

@@ -118,7 +118,7 @@ def likely_members(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, Callable[[str], str]], DataFrame],
-              condition: str) -> DataFrame:
+              condition: str | Column) -> DataFrame:
     """The rows of ``docs``, unchanged, for which ``judge``'s new columns meet ``condition``.
 
     ``judge`` gets the rows under neutral column names, and a function that

@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,6 +23,8 @@ from cellwise.llm.tally import Tally
 PROFILE_SIZE = 300
 MAX_LANGUAGES = 2_000
 UNKNOWN = "und"
+LOW_SHARE = 0.05      # of a language's own texts score below the level its limit is taken from
+LIMIT_MARGIN = 0.7    # of that level, as scores of short texts scatter
 _BITS = 21            # a code point takes 21 bits, so three fit in a long
 _GAP = 1              # stands for whatever lies between words
 _SLICE = 1 << 20      # n-grams counted at a time
@@ -157,3 +159,20 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], text_col:
 
     outputs = T.StructType([T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return annotate(docs, [text_col], outputs, start, keep)
+
+
+def learn_limits(docs: DataFrame, profiles: dict[str, list[int]], text_col: str = "text",
+                 lang_col: str = "lang") -> dict[str, float]:
+    """The least score by which a text passes as each language, from all texts recognised as what they are marked."""
+    marked = docs.select(quoted(lang_col).cast("string").alias("lang"), quoted(text_col).alias("text")).dropna()
+    levels = (identify_language(marked, profiles, keep=["lang"]).filter("lang = lang_pred").groupBy("lang")
+              .agg(F.percentile_approx("score", LOW_SHARE).alias("level")).collect())
+    return {row["lang"]: LIMIT_MARGIN * row["level"] for row in levels}
+
+
+def in_known_language(limits: dict[str, float]) -> Column:
+    """Whether ``lang_pred`` has a limit that ``score`` reaches."""
+    if not limits:
+        return F.lit(False)
+    limit = F.try_element_at(F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]), F.col("lang_pred"))
+    return F.col("score") >= limit

@@ -13,14 +13,13 @@ from cellwise.llm import decontamination, language_profiles, near_duplicates, qu
 from cellwise.llm.common import keep_rows, read_table, stored
 from cellwise.llm.jobs import mix_documents
 
-MIN_LANGUAGE_SCORE = 0.15
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts without letters and those unlike any language the documents are marked with."""
     profiles = language_profiles.learn_profiles(docs)
+    limits = language_profiles.learn_limits(docs, profiles)
     return keep_rows(docs, lambda rows, name: language_profiles.identify_language(rows, profiles, name("text")),
-                     f"lang_pred != '{language_profiles.UNKNOWN}' and score >= {MIN_LANGUAGE_SCORE}")
+                     language_profiles.in_known_language(limits))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

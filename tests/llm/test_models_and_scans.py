@@ -129,6 +129,20 @@ def test_drawn_mixture_meets_its_budgets(spark):
     assert mixture.draw_mixture(docs.limit(0), ["source"], target).count() == 0
 
 
+def test_junk_and_unlearned_languages_are_dropped(spark, sf001):
+    """The random letters are made up for the test; the Finnish text is from the declaration of human rights."""
+    letters = random.Random(7)
+    finnish = ("Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki "
+               "ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä.")
+    odd_ones = [(-1 - i, "".join(letters.choices("abcdefghijklmnopqrstuvwxyz     ", k=100 * (i + 1))), "en")
+                for i in range(10)] + [(-11, finnish, "en"), (-12, "12 34", "en")]
+    clean = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").filter("length(text) > 50")
+    docs = clean.unionByName(spark.createDataFrame(odd_ones, "doc_id long, text string, lang string"))
+    kept = corpus_pipeline.known_language(spark, docs, sf001)
+    assert kept.filter("doc_id < 0").count() == 0
+    assert kept.count() == clean.count()
+
+
 def test_pipeline_keeps_columns_and_clean_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet").withColumn("score", F.lit("clash"))
     for name, stage in corpus_pipeline.STAGES[:-1]:

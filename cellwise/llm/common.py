@@ -49,6 +49,12 @@ def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str) -
     return df.mapInArrow(function, schema)
 
 
+def map_groups(df: DataFrame, keys: Sequence[str], function: Callable, schema: T.StructType | str) -> DataFrame:
+    """``applyInArrow`` per group of ``keys``, likewise."""
+    _send_library(df.sparkSession.sparkContext.applicationId)
+    return df.groupBy(*keys).applyInArrow(function, schema)
+
+
 def annotate(df: DataFrame, inputs: Sequence[str], outputs: T.StructType,
              start: Callable[[], Callable[..., list]], keep: Sequence[str] | None = None) -> DataFrame:
     """Add columns computed from Arrow batches in Python workers.

@@ -5,14 +5,18 @@ Every job takes the session and the folder and returns a DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellwise.llm import (
     context_mixing, cover_tree, decontamination, language_profiles, licence_sentences, mixture, near_duplicates,
-    quality_model, url_rules, warc_archive,
+    quality_model, term_search, url_rules, warc_archive,
 )
 from cellwise.llm.common import fold, read_table, scratch_folder
+from cellwise.llm.token_alignment import align_tokens
+from cellwise.llm.token_counts import count_tokens
 
 URL_RULES = (
     url_rules.UrlRule("net/", "block"),
@@ -32,6 +36,10 @@ TRAINING_MIXTURE = mixture.Mixture(
 LONG_WORDS = 1000
 
 
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
     vectors = read_table(spark, sf_dir, "embeddings")
@@ -104,3 +112,26 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     found = decontamination.find_leaks(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"),
                                        keep=["doc_id"])
     return found.filter(F.size("leaks") > 0).select("doc_id", F.col("leaks.item_id").alias("item_ids"), "leaks")
+
+
+def token_counts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How many tokens each document has, and whether they exceed a context of 2,048.
+
+    ``tokenizers`` is the folder of tokenizer files, by default ``TOKENIZER_DIR``.
+    """
+    return count_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path("word_bpe_49k.json", tokenizers),
+                        keep=["doc_id"])
+
+
+def benchmark_search(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by its terms."""
+    return term_search.search(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """How each document's tokens line up between a byte-level and a piece vocabulary.
+
+    ``tokenizers`` is the folder of tokenizer files, by default ``TOKENIZER_DIR``.
+    """
+    return align_tokens(read_table(spark, sf_dir, "documents"), tokenizer_path("byte_bpe_50k.json", tokenizers),
+                        tokenizer_path("piece_bpe_32k.model", tokenizers))

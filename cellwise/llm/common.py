@@ -10,6 +10,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,7 @@ from cellwise.plans.scratch import scratch_folder, stored
 
 
 MAX_FILTER_BITS = 1 << 28
+BATCH_BYTES = 8 << 20      # sent to a Python worker at a time
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -44,8 +46,13 @@ def _send_library(application: str) -> None:
 
 
 def map_batches(df: DataFrame, function: Callable, schema: T.StructType | str) -> DataFrame:
-    """``mapInArrow`` that also works where this library is installed only on the driver."""
+    """``mapInArrow`` that also works where this library is installed only on the driver.
+
+    Batches are bounded by bytes, for the session's later Python stages too, as
+    ten thousand long texts would fill a task's memory.
+    """
     _send_library(df.sparkSession.sparkContext.applicationId)
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     return df.mapInArrow(function, schema)
 
 
@@ -95,12 +102,11 @@ def to_arrow_types(schema: T.StructType) -> list[pa.DataType]:
     return [to_arrow_type(f.dataType) for f in schema]
 
 
-def likely_members(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
-    """Add ``likely``: true for every row whose id is in ``ids`` (one column), and for few others.
+def id_marks(ids: DataFrame) -> Broadcast:
+    """A broadcast table of bits in which the hash of every id in ``ids`` (one column) is marked.
 
-    The ids are marked in a table of bits that goes to every task, so wide rows
-    need no shuffle to be told apart. The table has 16 bits per id and at most
-    ``MAX_FILTER_BITS``; beyond that more rows count as likely, none is missed.
+    It has 16 bits per id and at most ``MAX_FILTER_BITS``; beyond that more
+    other ids look marked, none is missed.
     """
     size = min(max(1 << (16 * ids.count()).bit_length(), 1 << 12), MAX_FILTER_BITS)
     words = (ids.select(F.xxhash64(quoted(ids.columns[0])).bitwiseAND(size - 1).alias("slot"))
@@ -108,19 +114,13 @@ def likely_members(rows: DataFrame, id_col: str, ids: DataFrame) -> DataFrame:
              .agg(F.expr("bit_or(shiftleft(1L, int(slot & 63)))").alias("bits")).toArrow())
     marks = np.zeros(size >> 6, dtype=np.int64)
     marks[words.column("place").to_numpy()] = words.column("bits").to_numpy()
-    shared = rows.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
-
-    def start():
-        table = shared.value
+    return ids.sparkSession.sparkContext.broadcast(marks.view(np.uint8))
 
-        def compute(slots):
-            slots = slots.to_numpy(zero_copy_only=False)
-            return [pa.array((table[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool))]
-        return compute
 
-    marked = rows.withColumn("slot of id", F.xxhash64(quoted(id_col)).bitwiseAND(size - 1))
-    return annotate(marked, ["slot of id"], T.StructType([T.StructField("likely", T.BooleanType())]), start,
-                    rows.columns)
+def marked(marks: np.ndarray, hashes: pa.Array) -> np.ndarray:
+    """Which ids, given by their ``xxhash64``, are marked."""
+    slots = hashes.to_numpy(zero_copy_only=False) & (8 * len(marks) - 1)
+    return (marks[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
 
 
 def keep_rows(docs: DataFrame, judge: Callable[[DataFrame, Callable[[str], str]], DataFrame],

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.llm import shingles
-from cellwise.llm.common import annotate, likely_members, quoted, stored
+from cellwise.llm.common import annotate, id_marks, marked, quoted, stored
 from cellwise.operators.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -47,11 +47,26 @@ def _sketch(docs: DataFrame, id_col: str, text_col: str, words: int) -> DataFram
     return annotate(narrow, ["text"], outputs, start, ["id"])
 
 
-def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
+def _shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, ids: DataFrame) -> DataFrame:
+    """The shingle sets of the documents in ``ids``, and of few others.
+
+    The ids go to every task as a table of bits, so texts need neither a
+    shuffle nor a way back from the Python workers.
+    """
+    narrow = docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text"))
+    shared = id_marks(ids)
+
     def start():
-        return lambda texts: [[shingles.shingle_set(t.as_py(), words).view("int64") for t in texts]]
-    return annotate(docs, ["text"], T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))]),
-                    start, ["id"])
+        marks = shared.value
+
+        def compute(slots, texts):
+            return [[shingles.shingle_set(text.as_py(), words).view("int64") if likely else None
+                     for likely, text in zip(marked(marks, slots).tolist(), texts)]]
+        return compute
+
+    outputs = T.StructType([T.StructField("shingles", T.ArrayType(T.LongType()))])
+    return annotate(narrow.withColumn("slot", F.xxhash64("id")), ["slot", "text"], outputs, start,
+                    ["id"]).filter("shingles is not null")
 
 
 def _hub_pairs(live: DataFrame, turn: int) -> DataFrame:
@@ -62,10 +77,15 @@ def _hub_pairs(live: DataFrame, turn: int) -> DataFrame:
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
 
-def _uncompared(members: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Members that have not been hubs in ``turn`` rounds, of buckets where such members differ in component."""
-    labelled = (members.filter((F.col("n") > HUBS * turn + 1) & (F.col("rank") > HUBS * turn))
-                .join(components, "id", "left").withColumn("component", F.coalesce("component", "id")))
+def _uncompared(places: DataFrame, components: DataFrame, turn: int) -> DataFrame:
+    """Members that have not been hubs in ``turn`` rounds, of buckets where such members differ in component.
+
+    ``places`` has a row per document with its buckets, so that a component is looked up once per document.
+    """
+    waiting = F.filter("buckets", lambda b: (b["n"] > HUBS * turn + 1) & (b["rank"] > HUBS * turn))
+    labelled = (places.withColumn("buckets", waiting).filter(F.size("buckets") > 0)
+                .join(components, "id", "left")
+                .select("id", F.coalesce("component", "id").alias("component"), F.inline("buckets")))
     apart = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter("low != high").select("key"))
     return labelled.join(apart, "key", "left_semi")
@@ -164,9 +184,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     best = Window.partitionBy("key").orderBy(F.desc("weight"), "id")
     members = stored(members.join(weight, "id").withColumn("rank", F.row_number().over(best)).drop("weight"), "buckets")
 
-    texts = likely_members(docs.select(quoted(id_col).alias("id"), quoted(text_col).alias("text")), "id",
-                           members.select("id").distinct())
-    sets = stored(_shingle_sets(texts.filter("likely"), words), "sets")
+    places = stored(members.groupBy("id").agg(F.collect_list(F.struct("key", "n", "rank")).alias("buckets")), "places")
+    sets = stored(_shingle_sets(docs, id_col, text_col, words, places.select("id")), "sets")
 
     # Texts that share an id hold their classes together.
     links = (linkable.join(classes.filter("n > 1"), ["f1", "f2"]).filter("id != first")
@@ -183,7 +202,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             links = links.unionByName(found)
             components = connected_components(links)
         turn += 1
-        live = stored(_uncompared(members, components, turn), "live")
+        live = stored(_uncompared(places, components, turn), "live")
     if not live.isEmpty():
         found = stored(_similar_pairs(_rare_pairs(live, sets, percent), sets, percent), "links")
         components = connected_components(links.unionByName(found))
@@ -204,13 +223,10 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     repeated = judged.filter("id is not null").groupBy("id").agg(
         F.count(F.lit(1)).alias("rows"), F.max("kept").alias("kept")).filter("rows > 1")
     leave = stored(judged.filter("not kept").select("id").unionByName(repeated.select("id")).distinct(), "leave")
-    # Only rows that may have to leave are shuffled; the others pass as they are.
-    columns = docs.columns
-    key = f"c{columns.index(id_col)}"
-    marked = likely_members(docs.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(columns)]), key, leave)
-    kept = marked.filter("not likely").unionByName(
-        marked.filter("likely").join(leave, F.col(key) == leave["id"], "left_anti"))
+    rows = docs.select(*[quoted(c).alias(f"c{i}") for i, c in enumerate(docs.columns)])
+    key = f"c{docs.columns.index(id_col)}"
+    kept = rows.join(leave, F.col(key) == leave["id"], "left_anti")
     if not repeated.isEmpty():
         chosen = repeated.filter("kept").select("id")
-        kept = kept.unionByName(marked.join(chosen, F.col(key) == chosen["id"], "left_semi").dropDuplicates([key]))
-    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(columns)])
+        kept = kept.unionByName(rows.join(chosen, F.col(key) == chosen["id"], "left_semi").dropDuplicates([key]))
+    return kept.select(*[F.col(f"c{i}").alias(c) for i, c in enumerate(docs.columns)])

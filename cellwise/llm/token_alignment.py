@@ -20,6 +20,8 @@ from __future__ import annotations
 
 import hashlib
 import heapq
+import json
+import re
 import uuid
 from array import array
 
@@ -38,6 +40,9 @@ FAN_IN = 64                # runs merged at a time
 BLOCK_PAIRS = 1 << 22      # merged pairs sent to the tasks at a time
 _ID = (1 << 32) - 1
 
+#: How byte-level tokenizers part a text before they merge: endings, words, numbers, other signs, white space.
+_PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_LONG_SPACE = 10_000       # white space in a row that the faster encoder's patterns may not bear
 _SUMS = ("n_a", "n_b", "n_groups", "n_links")
 _COUNTS = T.StructType([T.StructField("run", T.LongType()), T.StructField("radix", T.LongType()),
                         T.StructField("pairs", T.ArrayType(T.LongType())),
@@ -49,13 +54,16 @@ class _Aligner:
 
     def __init__(self, definition: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
-        self._letters, self._pieces = Tokenizer.from_str(definition), SentencePieceProcessor(model_proto=model)
-        self._letters.encode_special_tokens = True
-        vocabulary = self._letters.get_vocab(with_added_tokens=False)
-        self._a = [b""] * (max(vocabulary.values()) + 1)
-        for entry, place in vocabulary.items():
-            self._a[place] = entry_bytes(entry)
+        ranks = byte_ranks(definition)
+        self._letters = Encoding("letters", pat_str=_PRE_TOKENS, mergeable_ranks=ranks, special_tokens={})
+        self._spacious = Tokenizer.from_str(definition)
+        self._spacious.encode_special_tokens = True
+        self._pieces = SentencePieceProcessor(model_proto=model)
+        self._a = [b""] * (max(ranks.values()) + 1)
+        for token, place in ranks.items():
+            self._a[place] = token
         self._b = [bytes([int(piece[3:-1], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
                    for i, piece in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))]
         self._sizes_a, self._sizes_b = (np.array(list(map(len, side)), dtype=np.int64) for side in (self._a, self._b))
@@ -69,13 +77,16 @@ class _Aligner:
         if not text:
             return nothing
         data = b" " + text.encode()
-        a = self._letters.encode_batch_fast([" " + text], add_special_tokens=False)[0].ids
+        if len(text) > _LONG_SPACE and re.search(r"\s{%d}" % _LONG_SPACE, text):
+            a = self._spacious.encode(" " + text, add_special_tokens=False).ids
+        else:
+            a = self._letters.encode_ordinary(" " + text)
         b = self._pieces.encode(text)
         if b"".join(map(self._a.__getitem__, a)) != data or b"".join(map(self._b.__getitem__, b)) != data:
             return nothing
         a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
         ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
-        borders = np.intersect1d(ends_a, ends_b)
+        borders = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
         groups_a, groups_b = np.searchsorted(borders, ends_a), np.searchsorted(borders, ends_b)
         pairs, links = _linked(groups_a, a, groups_b, b, len(borders))
         return ((len(a), len(b), len(borders), int(links.sum()), self._digest(groups_a, a, groups_b, b)), pairs, links)
@@ -90,6 +101,20 @@ class _Aligner:
         return hashlib.sha256(b"".join(map(self._listed.__getitem__, listed.tolist()))[:-1]).hexdigest()
 
 
+def byte_ranks(definition: str) -> dict[bytes, int]:
+    """The tokens of a byte-level JSON definition with their ids, which must rank them in order of merging.
+
+    Tokens and ids are then all that is needed to encode; other definitions are refused.
+    """
+    parts = json.loads(definition)
+    splitter, model = parts["pre_tokenizer"] or {}, parts["model"]
+    merged = [model["vocab"]["".join(pair)] for pair in model["merges"]]
+    if (parts["normalizer"] or splitter.get("type") != "ByteLevel" or splitter["add_prefix_space"]
+            or not splitter["use_regex"] or merged != sorted(merged)):
+        raise ValueError("not a plain byte-level tokenizer with ids in order of merging")
+    return {entry_bytes(entry): place for entry, place in model["vocab"].items()}
+
+
 def _linked(groups_a, a, groups_b, b, groups: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of ids that share a group, sorted, and how many links each has.
 
@@ -253,6 +278,7 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str, id_col: str =
     """
     with open(byte_file, encoding="utf-8") as source:
         definition = source.read()
+    byte_ranks(definition)     # refuses others before any text is read
     with open(piece_file, "rb") as source:
         model = source.read()
     spark = docs.sparkSession

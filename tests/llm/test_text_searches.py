@@ -147,7 +147,7 @@ def test_token_alignment_of_odd_texts_in_many_runs_and_blocks(spark, monkeypatch
     # Made up for the test.
     docs = [(1, None), (2, ""), (3, " "), (4, "a▁b"), (5, "日本語 😀 é é"), (6, "<|endoftext|> <s> <unk> <0x41>"),
             (7, "  two  spaces\n\n\tlines "), (8, "same text"), (8, "same text"), (None, "same text"), (9, "ab" * 9_000),
-            (10, "word " * 9_000), (11, "\x00 \x01"), *[(i, f"item {i} of the list") for i in range(20, 60)]]
+            (10, "word " * 9_000), (11, "\x00 \x01"), (12, "a" + " " * 600_000 + "b"), *[(i, f"item {i} of the list") for i in range(20, 60)]]
     rows = spark.createDataFrame(docs, "doc_id long, text string").withColumn("run", F.lit("clash"))
     files = jobs.tokenizer_path("byte_bpe_50k.json"), jobs.tokenizer_path("piece_bpe_32k.model")
     for name, value in (("RUN_RECORDS", 20), ("FAN_IN", 4), ("BLOCK_PAIRS", 30)):

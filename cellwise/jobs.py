@@ -32,7 +32,7 @@ from cellwise.operators.cleansers import CLEANSERS, cleanser
 from cellwise.operators.linked_accounts import linked_accounts as link_accounts
 from cellwise.operators.nearest_tower import coverage_by_distance as nearest_towers
 from cellwise.operators.quality import expectation_counts, rejected_rows as rejected
-from cellwise.plans import refresh
+from cellwise.plans import maintenance, refresh
 from cellwise.plans.merge import merge_history, upsert_latest
 from cellwise.plans.tables import Target, materialize_table
 from cellwise.session import shared_scratch
@@ -509,6 +509,31 @@ def full_refresh(spark, source_dir):
     return spark.createDataFrame(tables, TABLE_REPORT)
 
 
+CHANGE_REPORT = T.StructType([
+    T.StructField("table_name", T.StringType()), T.StructField("layer", T.StringType()),
+    T.StructField("rows_before", T.LongType()), T.StructField("row_count", T.LongType())])
+#: Groups of customers whose rows are stored together, in tables that are changed in place.
+CUSTOMER_SLOTS = 16
+
+
+def change_report(spark: SparkSession, before: dict[str, int], after: dict[str, int]) -> DataFrame:
+    """Rows of each refreshed table before and after a change."""
+    rows = [(name, layer, before[name], after[name]) for name, layer in maintenance.table_layers()]
+    return spark.createDataFrame(rows, CHANGE_REPORT)
+
+
+@_in_utc
+def customer_erasure(spark, source_dir):
+    """Refresh all tables, then erase the customers whose accounts are closed; rows per table before and after."""
+    named = target_for(spark, source_dir, "cellwise_erasure")
+    target = Target(named.namespace, named.location, CUSTOMER_SLOTS)
+    refresh.full_refresh(spark, _file_reader(spark, source_dir), target, DEFAULT)
+    before = maintenance.count_rows(spark, target)
+    closed = _current(spark, source_dir, "customers").filter("AccountStatus = 'Closed'")
+    maintenance.erase_customers(spark, target, closed, DEFAULT)
+    return change_report(spark, before, maintenance.count_rows(spark, target))
+
+
 # ------------------------------------------------------------- approximate
 
 @_in_utc

@@ -79,11 +79,24 @@ def observe_rules(df: DataFrame, rules: RuleSet) -> tuple[DataFrame, Observation
     before the drop filter so every rule sees every input row.
     """
     obs = Observation(f"expectations_{rules.dataset}")
+    return df.observe(obs, *_counters(rules)), obs
+
+
+def count_rules(df: DataFrame, rules: RuleSet) -> dict[str, int]:
+    """The counters of ``observe_rules`` from a pass of its own.
+
+    For writes that shuffle: once rows turn out to be missing after a shuffle,
+    the plan drops the steps before it, and observed counters never arrive.
+    """
+    return df.agg(*_counters(rules)).first().asDict()
+
+
+def _counters(rules: RuleSet) -> list[Column]:
     exprs = [F.count(F.lit(1)).alias("rows")]
     exprs += [F.count_if(r.passes()).alias(f"pass__{r.name}") for r in rules.rules]
     exprs.append(F.count_if(rules.keep()).alias("kept"))
     exprs.append(F.count_if(rules.keep() & ~rules.clean()).alias("warned"))
-    return df.observe(obs, *exprs), obs
+    return exprs
 
 
 def metrics_rows(rules: RuleSet, observed: dict) -> list[tuple[str, str, str, int, int]]:

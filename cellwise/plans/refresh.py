@@ -23,7 +23,7 @@ from cellwise.functions.lineage import stamp_lineage
 from cellwise.operators import marts
 from cellwise.operators.cleansers import CLEANSERS, Cleanser
 from cellwise.operators.profiling import assert_conformant
-from cellwise.operators.quality import apply_drop_rules, metrics_rows, observe_rules
+from cellwise.operators.quality import apply_drop_rules, count_rules, metrics_rows, observe_rules
 from cellwise.plans.tables import Target, ensure_namespace, materialize_table, set_table_metadata
 from cellwise.settings import RunParams
 from cellwise.sources.descriptors import SOURCES, SourceDescriptor
@@ -63,12 +63,15 @@ def land_bronze(spark: SparkSession, read: SourceReader, target: Target, params:
     ensure_namespace(spark, target)
 
     def land(d: SourceDescriptor) -> tuple:
-        obs = Observation(f"read_{d.name}")
-        source = read(d).observe(obs, F.count(F.lit(1)).alias("rows"))
+        obs, source = Observation(f"read_{d.name}"), read(d)
+        if target.slots:
+            rows = source.count()
+        else:
+            source = source.observe(obs, F.count(F.lit(1)).alias("rows"))
         bronze = stamp_lineage(source, params.refresh_ts, params.source_system, d.source_table)
         stored = materialize_table(spark, bronze, target, d.bronze_table, d.bronze_comment,
                                    bronze_properties(d, params.source_system))
-        return (d.source_table, d.bronze_table, int(obs.get["rows"]), stored.count())
+        return (d.source_table, d.bronze_table, rows if target.slots else int(obs.get["rows"]), stored.count())
 
     return _each(land, descriptors, concurrency)
 
@@ -76,14 +79,19 @@ def land_bronze(spark: SparkSession, read: SourceReader, target: Target, params:
 def write_silver(spark: SparkSession, bronze: DataFrame, c: Cleanser, target: Target,
                  params: RunParams) -> tuple[DataFrame, dict]:
     """Clean one bronze table into its silver table, counting every rule on the way."""
-    projected, obs = observe_rules(c.project(bronze, params.as_of), c.rules)
+    projected = c.project(bronze, params.as_of)
+    if target.slots:
+        observed = count_rules(projected, c.rules)
+    else:
+        projected, obs = observe_rules(projected, c.rules)
     silver = apply_drop_rules(projected, c.rules)
     if c.sort_within:
         silver = silver.sortWithinPartitions(*c.sort_within)
     # The table is first written without rule metadata; the counters fill
     # only once that write has run.
     stored = materialize_table(spark, silver, target, c.silver_table, c.comment, {"quality": "silver"})
-    observed = obs.get
+    if not target.slots:
+        observed = obs.get
     props = {"quality": "silver"}
     for dataset, rule, action, passed, failed in metrics_rows(c.rules, observed):
         props[f"expectations.{rule}.action"] = action

@@ -14,6 +14,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_scratch(spark)}/scratch/{label}-{uuid.uuid4().hex}"
 
 
+def discard(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that this run got from ``scratch_folder``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 

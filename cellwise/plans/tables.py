@@ -13,13 +13,20 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellwise.session import shared_scratch
+from cellwise.plans.parts import register, write_parts
 
 
 @dataclass(frozen=True)
 class Target:
+    """``slots`` > 0 stores tables in parts that can be replaced alone (``cellwise.plans.parts``).
+
+    It must stay the same for the tables' life; about one slot per 10 GB of
+    the largest table keeps parts quick to rewrite.
+    """
+
     namespace: str
     location: str
+    slots: int = 0
 
     def table(self, name: str) -> str:
         return f"{self.namespace}.{name}"
@@ -54,6 +61,11 @@ def materialize_table(spark: SparkSession, df: DataFrame, target: Target, name:
     so rerunning with the same input leaves the same table.
     """
     ensure_namespace(spark, target)
+    if target.slots:
+        write_parts(df, target.path(name), target.slots, replace_all=True)
+        register(spark, target.table(name), df, target.path(name))
+        set_table_metadata(spark, target.table(name), comment, properties)
+        return spark.table(target.table(name))
     writer = df.write.mode("overwrite").format("parquet").option("path", target.path(name))
     if partition_by:
         writer = writer.partitionBy(*partition_by)

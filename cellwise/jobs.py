@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.functions.lineage import stamp_lineage
-from cellwise.operators import assurance, marts, profiling, reports, rollups, versions
+from cellwise.operators import assurance, churn_totals, marts, profiling, reports, rollups, versions
 from cellwise.operators.cleansers import CLEANSERS, cleanser
 from cellwise.operators.linked_accounts import linked_accounts as link_accounts
 from cellwise.operators.nearest_tower import coverage_by_distance as nearest_towers
@@ -243,7 +243,9 @@ def revenue_by_plan(spark, source_dir):
 @_in_utc
 def churn_summary(spark, source_dir):
     """Rows, mean score and lifetime value per churn category."""
-    return reports.churn_summary(_mart(spark, source_dir, "churn_risk_analysis", write=False))
+    s = silver_all(spark, source_dir)
+    return churn_totals.churn_summary(s["customers"], s["subscriptions"], s["plans"], s["billing"],
+                                      s["device_inventory"], s["usage_data"], s["service_tickets"], DEFAULT.as_of)
 
 
 @_in_utc

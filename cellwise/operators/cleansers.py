@@ -122,9 +122,9 @@ BILLING = Cleanser(
      ("PaidAmount", f"CAST(PaidAmount AS {DEC})"),
      ("PaymentStatus", "PaymentStatus"), ("PaymentMethod", "PaymentMethod"),
      ("OutstandingAmount", f"CAST(TotalAmount - PaidAmount AS {DEC})"),
-     ("IsFullyPaid", "CASE WHEN PaymentStatus = 'Paid' THEN TRUE ELSE FALSE END"),
-     ("IsOverdue", "CASE WHEN PaymentStatus = 'Overdue' OR "
-                   "(DueDate < {as_of} AND PaymentStatus != 'Paid') THEN TRUE ELSE FALSE END")),
+     ("IsFullyPaid", "PaymentStatus <=> 'Paid'"),
+     ("IsOverdue", "COALESCE(PaymentStatus = 'Overdue' OR "
+                   "PaymentStatus <> 'Paid' AND DATEDIFF({as_of}, DueDate) > 0, FALSE)")),
     RuleSet("Billing", (
         _not_null("valid_billing_id", "BillingID"),
         _not_null("valid_customer_id", "CustomerID"),

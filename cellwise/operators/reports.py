@@ -38,15 +38,6 @@ def revenue_by_plan(revenue: DataFrame) -> DataFrame:
             .orderBy(F.col("TotalRevenue").desc_nulls_last()))
 
 
-def churn_summary(churn: DataFrame) -> DataFrame:
-    """Rows, mean score and summed lifetime value per churn category, highest mean first."""
-    return (churn.groupBy("ChurnRiskCategory")
-            .agg(F.count(F.lit(1)).alias("CustomerCount"),
-                 F.avg("ChurnRiskScore").alias("AvgRiskScore"),
-                 F.sum("EstimatedLifetimeValue").alias("TotalLTV"))
-            .orderBy(F.col("AvgRiskScore").desc()))
-
-
 def usage_profile_matrix(usage: DataFrame) -> DataFrame:
     """Rows, mean data use and upgrade candidates per data and voice profile pair."""
     return (usage.groupBy("DataUsageProfile", "VoiceUsageProfile")

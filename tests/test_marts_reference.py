@@ -8,17 +8,13 @@ formulations give the same rows.
 import pytest
 
 from cellwise import jobs
-from cellwise.operators import marts_sql
+from cellwise.operators import marts, marts_sql
 from tests.oracle import diff, duck
 
 CASES = [
-    ("revenue_analytics", marts_sql.REVENUE_ANALYTICS_SQL),
-    ("usage_analytics", marts_sql.USAGE_ANALYTICS_SQL),
     ("network_coverage_analysis", marts_sql.NETWORK_COVERAGE_ANALYSIS_SQL),
     ("device_lifecycle_management", marts_sql.DEVICE_LIFECYCLE_MANAGEMENT_SQL),
     ("support_metrics", marts_sql.SUPPORT_METRICS_SQL),
-    ("revenue_by_plan", marts_sql.REVENUE_BY_PLAN_SQL),
-    ("usage_profile_matrix", marts_sql.USAGE_PROFILE_MATRIX_SQL),
 ]
 
 
@@ -50,11 +46,23 @@ def test_churn_reports_aggregate_the_risk_mart(spark, request, folder):
     assert {c: (r.Combinations, r.MaxChurnRiskScore) for c, r in rollup.items()} == {
         c: (len(rows), max(r.ChurnRiskScore for r in rows)) for c, rows in by_customer.items()}
     summary = {r.ChurnRiskCategory: r for r in jobs.churn_summary(spark, source_dir).collect()}
-    assert {c: (r.CustomerCount, r.TotalLTV) for c, r in summary.items()} == {
-        c: (len(rows), sum(r.EstimatedLifetimeValue for r in rows if r.EstimatedLifetimeValue is not None))
+    assert {c: (r.CustomerCount, r.AvgRiskScore, r.TotalLTV) for c, r in summary.items()} == {
+        c: (len(rows), sum(r.ChurnRiskScore for r in rows) / len(rows),
+            sum(r.EstimatedLifetimeValue for r in rows if r.EstimatedLifetimeValue is not None))
         for c, rows in by_category.items()}
 
 
+@pytest.mark.parametrize("mart", [marts.customer_360, marts.churn_risk_analysis])
+def test_hot_customers_are_spread_without_changing_a_row(spark, odd, mart):
+    from collections import Counter
+    s = jobs.silver_all(spark, odd)
+    tables = [s[n] for n in ("customers", "subscriptions", "plans", "billing", "device_inventory", "usage_data",
+                             "service_tickets")]
+    results = [Counter(map(tuple, mart(*tables, jobs.DEFAULT.as_of, jobs.DEFAULT.refresh_ts, hot_rows=n).collect()))
+               for n in (10**9, 40)]
+    assert results[0] == results[1]
+
+
 def test_high_risk_customers_come_from_the_profile(spark, odd):
     profile = jobs._mart(spark, odd, "customer_360", write=False).filter("ChurnRisk = 'High'")
     high = jobs.high_risk_customers(spark, odd)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellwise.functions.lineage import stamp_lineage
-from cellwise.operators import assurance, churn_totals, marts, profiling, reports, rollups, versions
+from cellwise.operators import assurance, churn_totals, line_histories, marts, profiling, reports, rollups, versions
 from cellwise.operators.cleansers import CLEANSERS, cleanser
 from cellwise.operators.linked_accounts import linked_accounts as link_accounts
 from cellwise.operators.nearest_tower import coverage_by_distance as nearest_towers
@@ -726,3 +726,43 @@ def churn_propensity_by_segment(spark, source_dir):
     return reports.churn_propensity_by_segment(
         churn_propensity_model(spark, source_dir), _current(spark, source_dir, "customers"),
         _current(spark, source_dir, "subscriptions"), read_source(spark, source_dir, "plans"), by_rules)
+
+
+# ---------------------------------------------------------------- histories
+
+@_in_utc
+def bill_audit(spark, source_dir):
+    """Every bill checked against the line version and plan price in force on its date."""
+    return line_histories.bill_audit(_current(spark, source_dir, "billing"),
+                                     read_source(spark, source_dir, "subscriptions"),
+                                     read_source(spark, source_dir, "plans"))
+
+
+@_in_utc
+def idle_periods(spark, source_dir):
+    """Periods of more than a week in which a line was not used, past and open ones."""
+    return line_histories.idle_periods(silver(spark, source_dir, "usage_data"),
+                                       _current(spark, source_dir, "subscriptions"), DEFAULT.as_of)
+
+
+@_in_utc
+def line_survival_by_plan(spark, source_dir):
+    """Share of each plan's lines still running after so many days, lines without an end included."""
+    return line_histories.line_survival_by_plan(_current(spark, source_dir, "subscriptions"), DEFAULT.as_of)
+
+
+@_in_utc
+def customer_timeline(spark, source_dir):
+    """Everything that happened to each customer in one dated history."""
+    return line_histories.customer_timeline(
+        *[_current(spark, source_dir, name) for name in ("customers", "subscriptions", "billing")],
+        read_source(spark, source_dir, "payments"), _current(spark, source_dir, "service_tickets"),
+        read_source(spark, source_dir, "device_inventory"), DEFAULT.as_of)
+
+
+@_in_utc
+def revenue_cube(spark, source_dir):
+    """Bills, amounts and customers by month, plan, state and city, with every subtotal."""
+    return line_histories.revenue_cube(current_silver(spark, source_dir, "billing"),
+                                       _current(spark, source_dir, "subscriptions"),
+                                       _current(spark, source_dir, "customers"))

@@ -28,3 +28,23 @@ FROM (SELECT *, row_number() OVER (PARTITION BY TicketID ORDER BY LastModified D
       FROM service_tickets WHERE TicketID IS NOT NULL AND CustomerID IS NOT NULL) v
 WHERE rn = 1 GROUP BY Priority
 """
+
+OPEN_TICKET_ALARMS_SQL = """
+WITH versions AS (SELECT DISTINCT TicketID, Priority, Status, timezone('UTC', LastModified) AS made,
+                         timezone('UTC', OpenedDate) + to_hours(CASE Priority WHEN 'Critical' THEN 24 WHEN 'High' THEN 48
+                                                                WHEN 'Medium' THEN 72 WHEN 'Low' THEN 168 END) AS due
+                  FROM service_tickets WHERE TicketID IS NOT NULL)
+SELECT TicketID, Priority, due, greatest(made, due) AS alarm FROM versions v
+WHERE due IS NOT NULL AND Status IS DISTINCT FROM 'Closed' AND greatest(made, due) < TIMESTAMP '2024-07-01'
+  AND NOT EXISTS (SELECT 1 FROM versions n WHERE n.TicketID = v.TicketID AND n.made > v.made AND n.made <= greatest(v.made, v.due))
+QUALIFY row_number() OVER (PARTITION BY TicketID ORDER BY alarm) = 1
+"""
+
+BILL_PAYMENT_MATCHING_SQL = """
+WITH bills AS (SELECT * FROM billing WHERE BillingID IS NOT NULL
+               QUALIFY row_number() OVER (PARTITION BY BillingID ORDER BY LastModified) = 1),
+     paid AS (SELECT * FROM payments QUALIFY row_number() OVER (PARTITION BY PaymentID) = 1)
+SELECT b.BillingID, b.BillingDate, b.TotalAmount, p.PaymentID, p.PaymentDate, p.Amount
+FROM bills b LEFT JOIN paid p ON p.BillingID = b.BillingID AND p.PaymentDate BETWEEN b.BillingDate AND b.BillingDate + 30
+WHERE p.PaymentID IS NOT NULL OR b.BillingDate + 30 < DATE '2024-07-01'
+"""

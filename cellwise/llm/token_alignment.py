@@ -67,9 +67,10 @@ class _Aligner:
         self._b = [bytes([int(piece[3:-1], 16)]) if self._pieces.is_byte(i) else piece.replace("▁", " ").encode()
                    for i, piece in enumerate(map(self._pieces.id_to_piece, range(self._pieces.get_piece_size())))]
         self._sizes_a, self._sizes_b = (np.array(list(map(len, side)), dtype=np.int64) for side in (self._a, self._b))
-        # An id in the listing of groups, by whether it is the last of its side in the group.
-        self._listed = [b"%d%c" % (i, end) for side, last in ((self._a, b"|"), (self._b, b";"))
-                        for i in range(len(side)) for end in (b",", last)]
+        self._b = np.array(self._b, dtype=object)
+        # An id in the listing of groups, by whether it is the last of its side in the group; NULs fill up short ones.
+        self._listed = np.array([b"%d%c" % (i, end) for side, last in ((self._a, b"|"), (self._b, b";"))
+                                 for i in range(len(side)) for end in (b",", last)])
 
     def __call__(self, text: str | None) -> tuple[tuple[int, int, int, int, str], np.ndarray, np.ndarray]:
         """Tokens of each side, groups, links and the groups' digest; the distinct linked pairs and their links."""
@@ -80,12 +81,12 @@ class _Aligner:
         if len(text) > _LONG_SPACE and re.search(r"\s{%d}" % _LONG_SPACE, text):
             a = self._spacious.encode(" " + text, add_special_tokens=False).ids
         else:
-            a = self._letters.encode_ordinary(" " + text)
-        b = self._pieces.encode(text)
-        if b"".join(map(self._a.__getitem__, a)) != data or b"".join(map(self._b.__getitem__, b)) != data:
-            return nothing
-        a, b = np.array(a, dtype=np.int64), np.array(b, dtype=np.int64)
+            a = self._letters.encode_to_numpy(" " + text, disallowed_special=())
+        a, b = np.asarray(a, dtype=np.int64), np.array(self._pieces.encode(text), dtype=np.int64)
         ends_a, ends_b = np.cumsum(self._sizes_a[a]), np.cumsum(self._sizes_b[b])
+        # Byte-level tokens can only leave bytes out; pieces may also change them.
+        if not len(a) or ends_a[-1] != len(data) or b"".join(self._b[b].tolist()) != data:
+            return nothing
         borders = ends_a[ends_b[np.searchsorted(ends_b, ends_a)] == ends_a]
         groups_a, groups_b = np.searchsorted(borders, ends_a), np.searchsorted(borders, ends_b)
         pairs, links = _linked(groups_a, a, groups_b, b, len(borders))
@@ -98,7 +99,7 @@ class _Aligner:
             2 * a + np.append(groups_a[1:] != groups_a[:-1], True))
         listed[np.arange(len(b)) + np.searchsorted(groups_a, groups_b, "right")] = (
             2 * (b + len(self._a)) + np.append(groups_b[1:] != groups_b[:-1], True))
-        return hashlib.sha256(b"".join(map(self._listed.__getitem__, listed.tolist()))[:-1]).hexdigest()
+        return hashlib.sha256(self._listed[listed].tobytes().translate(None, b"\0")[:-1]).hexdigest()
 
 
 def byte_ranks(definition: str) -> dict[bytes, int]:

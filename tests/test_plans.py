@@ -17,6 +17,7 @@ LAZY_JOBS = [
     "customer_churn_rollup", "payment_method_mix_by_month", "plan_overage_summary",
     "ticket_reopen_rate", "line_status_transitions", "collection_speed", "customer_lifetime_billing",
     "unbilled_usage", "recurring_revenue_movement", "best_plan_per_line", "coverage_by_distance", "usage_lateness",
+    "bill_audit", "idle_periods", "line_survival_by_plan", "customer_timeline", "revenue_cube",
 ]
 MARTS = ["customer_360", "churn_risk_analysis", "revenue_analytics", "usage_analytics",
          "network_coverage_analysis", "device_lifecycle_management", "support_metrics"]
@@ -48,7 +49,8 @@ def test_every_job_is_listed_here_or_stores_a_table():
               "network_towers_silver", "customers_current", "subscriptions_current", "billing_current",
               "tickets_current", "customer_history", "rejected_rows", "bronze_ingest", "silver_refresh",
               "gold_refresh", "full_refresh", "schema_conformance", "churn_propensity_model",
-              "resolution_time_model", "churn_propensity_by_segment", "linked_accounts", "payment_reconciliation"}
+              "resolution_time_model", "churn_propensity_by_segment", "linked_accounts", "payment_reconciliation",
+              "customer_erasure"}
     names = {n for n, f in inspect.getmembers(jobs, inspect.isfunction)
              if f.__module__ == jobs.__name__ and not n.startswith("_")
              and list(inspect.signature(f).parameters) == ["spark", "source_dir"]}

@@ -6,15 +6,17 @@ similar. Inside a band's bucket not every pair is compared: the best-connected
 members serve as hubs, and every member is compared with them on full shingle
 sets. The original of a group of copies shares more bands with the rest than
 any copy does, so hubs link groups of any size with a few comparisons per
-member. Buckets whose members still differ in component get new hubs, as long
-as hubs yield links. Whatever is then left uncompared goes through an exact
-filter: similar sets must share one of their rarest shingles.
+member. Members of buckets that still differ in component go through an exact
+filter: similar sets must share one of their rarest shingles. Each such shingle
+first gets a hub of its own, which links groups that one bucket mixes; then all
+its holders that still differ in component are compared. The number of passes
+is fixed, so a group's bucket rows grow no faster than the group.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,7 +26,7 @@ from cellwise.operators.components import connected_components
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
-HUBS = 4               # per bucket and round
+HUBS = 4               # per bucket
 MAX_COUNTERS = 1 << 25 # of shingles; with more shingles than that, rare ones are told apart less well
 
 
@@ -69,26 +71,24 @@ def _shingle_sets(docs: DataFrame, id_col: str, text_col: str, words: int, ids:
                     ["id"]).filter("shingles is not null")
 
 
-def _hub_pairs(live: DataFrame, turn: int) -> DataFrame:
-    """Pairs of the next ``HUBS`` hubs of each bucket with its members of other components, each pair once."""
-    hubs = live.filter(F.col("rank") <= HUBS * (turn + 1)).select(
-        "key", F.col("id").alias("hub"), F.col("component").alias("at"))
-    return (live.join(hubs, "key").filter("component != at")
+def _hub_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of the hubs of each bucket with its other members, each pair once."""
+    hubs = members.filter(F.col("rank") <= HUBS).select("key", F.col("id").alias("hub"))
+    return (members.join(hubs, "key").filter("id != hub")
             .select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct())
 
 
-def _uncompared(places: DataFrame, components: DataFrame, turn: int) -> DataFrame:
-    """Members that have not been hubs in ``turn`` rounds, of buckets where such members differ in component.
+def _labelled(rows: DataFrame, components: DataFrame) -> DataFrame:
+    """``rows`` with the component of their ``id``, which is the id itself where nothing is linked with it."""
+    return rows.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
 
-    ``places`` has a row per document with its buckets, so that a component is looked up once per document.
-    """
-    waiting = F.filter("buckets", lambda b: (b["n"] > HUBS * turn + 1) & (b["rank"] > HUBS * turn))
-    labelled = (places.withColumn("buckets", waiting).filter(F.size("buckets") > 0)
-                .join(components, "id", "left")
-                .select("id", F.coalesce("component", "id").alias("component"), F.inline("buckets")))
-    apart = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .filter("low != high").select("key"))
-    return labelled.join(apart, "key", "left_semi")
+
+def _uncompared(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The ids of members that were no hubs, of buckets where such members differ in component."""
+    waiting = members.filter((F.col("n") > HUBS + 1) & (F.col("rank") > HUBS)).select("key", "id")
+    apart = (_labelled(waiting, components).groupBy("key")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high").select("key"))
+    return waiting.join(apart, "key", "left_semi").select("id").distinct()
 
 
 def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
@@ -125,29 +125,43 @@ def _rare_shingles(docs: DataFrame, percent: int) -> DataFrame:
 
     outputs = T.StructType([T.StructField("keys", T.ArrayType(T.LongType())),
                             T.StructField("places", T.ArrayType(T.LongType()))])
-    rare = annotate(docs.withColumn("size", F.size("shingles")), ["shingles"], outputs, start,
-                    ["id", "component", "size"])
-    return rare.select("id", "component", "size", F.inline(F.arrays_zip("keys", "places")).alias("shingle", "place"))
+    rare = annotate(docs.withColumn("size", F.size("shingles")), ["shingles"], outputs, start, ["id", "size"])
+    return rare.select("id", "size", F.inline(F.arrays_zip("keys", "places")).alias("shingle", "place"))
+
 
+def _holders(rare: DataFrame, components: DataFrame) -> DataFrame:
+    """The rows of ``rare`` whose shingle several components hold, with its ``largest`` component and a hub from that."""
+    rare = _labelled(rare.select("id", "size", "shingle", "place"), components)
+    largest = (rare.groupBy("shingle", "component")
+               .agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "size", "place")).alias("hub"))
+               .groupBy("shingle").agg(F.max_by(F.struct("component", "hub"), "n").alias("most"),
+                                       F.count(F.lit(1)).alias("n"))
+               .filter("n > 1").select("shingle", F.col("most.component").alias("largest"), "most.hub"))
+    return rare.join(largest, "shingle")
 
-def _rare_pairs(live: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of ``live`` documents of different components whose sets may be similar.
+
+def _enough(one: str, other: str, percent: int) -> Column:
+    """Whether two sets may be similar by what follows a common shingle.
 
     Up to their first common shingle, rarest first, two sets have nothing in
     common; what follows it must be enough for both.
     """
-    docs = stored(sets.join(live.select("id", "component").distinct(), "id"), "uncompared")
-    rare = stored(_rare_shingles(docs, percent), "rare")
+    return F.expr(f"least({one}.size - {one}.place, {other}.size - {other}.place) * {100 + percent}"
+                  f" >= ({one}.size + {other}.size) * {percent}")
+
+
+def _rare_hub_pairs(holders: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each rare shingle's hub with its holders of other components whose sets may be similar."""
+    return (holders.alias("one").filter(F.expr("component != largest") & _enough("one", "hub", percent))
+            .select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct())
+
+
+def _rare_pairs(holders: DataFrame, percent: int) -> DataFrame:
+    """All pairs of holders of a rare shingle, of different components, whose sets may be similar."""
     # Members of a shingle's largest component need no comparison with each other.
-    largest = (rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
-               .groupBy("shingle").agg(F.max_by("component", "n").alias("largest"), F.count(F.lit(1)).alias("n"))
-               .filter("n > 1").select("shingle", "largest"))
-    rare = stored(rare.join(largest, "shingle"), "rare")
-    one, other = rare.filter("component != largest").alias("one"), rare.alias("other")
-    enough = (F.least(F.expr("one.size - one.place"), F.expr("other.size - other.place")) * (100 + percent)
-              >= F.expr("one.size + other.size") * percent)
+    one, other = holders.filter("component != largest").drop("hub").alias("one"), holders.drop("hub").alias("other")
     once = F.expr("one.component != other.component and (other.component = other.largest or one.id > other.id)")
-    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & once & enough)
+    return (one.join(other, (F.col("one.shingle") == F.col("other.shingle")) & once & _enough("one", "other", percent))
             .select(F.greatest("one.id", "other.id").alias("a"), F.least("one.id", "other.id").alias("b")).distinct())
 
 
@@ -184,8 +198,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     best = Window.partitionBy("key").orderBy(F.desc("weight"), "id")
     members = stored(members.join(weight, "id").withColumn("rank", F.row_number().over(best)).drop("weight"), "buckets")
 
-    places = stored(members.groupBy("id").agg(F.collect_list(F.struct("key", "n", "rank")).alias("buckets")), "places")
-    sets = stored(_shingle_sets(docs, id_col, text_col, words, places.select("id")), "sets")
+    sets = stored(_shingle_sets(docs, id_col, text_col, words, members.select("id").distinct()), "sets")
 
     # Texts that share an id hold their classes together.
     links = (linkable.join(classes.filter("n > 1"), ["f1", "f2"]).filter("id != first")
@@ -193,19 +206,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     same_id = linkable.groupBy("id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("id")
     links = links.join(same_id, F.col("a") == F.col("id"), "left_semi").distinct()
 
+    links = links.unionByName(stored(_similar_pairs(_hub_pairs(members), sets, percent), "links"))
     components = connected_components(links)
-    live, turn, news = members.withColumn("component", F.col("id")), 0, True
-    while news:
-        found = stored(_similar_pairs(_hub_pairs(live, turn), sets, percent), "links")
-        news = not found.isEmpty()
-        if news:
-            links = links.unionByName(found)
-            components = connected_components(links)
-        turn += 1
-        live = stored(_uncompared(places, components, turn), "live")
+    live = stored(_uncompared(members, components), "live")
     if not live.isEmpty():
-        found = stored(_similar_pairs(_rare_pairs(live, sets, percent), sets, percent), "links")
-        components = connected_components(links.unionByName(found))
+        rare = stored(_rare_shingles(stored(sets.join(live, "id"), "uncompared"), percent), "rare")
+        for pairs in (_rare_hub_pairs, _rare_pairs):
+            rare = stored(_holders(rare, components), "rare")
+            links = links.unionByName(stored(_similar_pairs(pairs(rare, percent), sets, percent), "links"))
+            components = connected_components(links)
 
     named = classes.join(components, F.col("first") == F.col("id"), "left").select(
         "f1", "f2", F.coalesce("component", "first").alias("component"))

@@ -95,6 +95,26 @@ def test_near_duplicates_inside_a_family_of_templates(spark):
     assert {r.doc_id: r.component_id for r in judged} == {i: i - i % 2 if 40 <= i < 60 else i for i in range(80)}
 
 
+def test_near_duplicates_compare_a_large_family_in_few_passes(spark, monkeypatch):
+    """Any two of 200 texts are 79% alike; half of them have a partner that reaches 80%."""
+    compared = []
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar_pairs(pairs, *rest)
+
+    similar_pairs = near_duplicates._similar_pairs
+    monkeypatch.setattr(near_duplicates, "_similar_pairs", counted)
+    template = [f"common{i}" for i in range(268)]
+    rows = []
+    for i in range(200):
+        extra = [f"pair{i // 2}x{j}" if i % 4 < 2 else f"own{i}x{j}" for j in range(3)]
+        rows.append((i, " ".join(template + extra + [f"own{i}x{j}" for j in range(3, 36)])))
+    judged = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in judged} == {i: i - i % 2 if i % 4 < 2 else i for i in range(200)}
+    assert len(compared) <= 3 and sum(compared) < 200 * 20
+
+
 def test_components_of_a_chain_and_a_ring(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(100, 101), (101, 102), (102, 100)] + [(7, 7)]
     found = components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()
